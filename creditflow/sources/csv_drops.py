@@ -59,7 +59,8 @@ def file_lines(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
     lines = F.split(text, "\n")
     header = split_fields(F.regexp_replace(F.element_at(lines, 1), "\r$", ""))
-    out = files.select("drop_id", header.alias("header"), F.posexplode(lines).alias("line_no", "line"))
+    extra = [c for c in ("landed_at", "file_name") if c in files.columns]
+    out = files.select("drop_id", *extra, header.alias("header"), F.posexplode(lines).alias("line_no", "line"))
     out = out.withColumn("line", F.regexp_replace("line", "\r$", ""))
     return out.where((F.col("line_no") > 0) & (F.col("line") != ""))
 
@@ -72,8 +73,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
         text = F.when(idx > 0, F.try_element_at(F.col("_f"), idx))
         cols.append(_typed(text, dtype).alias(name))
+    extra = [c for c in ("landed_at",) if c in lines.columns]
     return (lines.withColumn("_f", fields)
-            .select("drop_id", F.col("line_no").cast("int"), *cols,
+            .select("drop_id", F.col("line_no").cast("int"), *extra, *cols,
                     F.size("_f").alias("n_fields"), F.size("header").alias("n_header")))
 
 
