@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.timestamps import parse_timestamp
-from creditflow.jobs.common import current_transactions, materialize, write_table
-from creditflow.plans.ingest import LineLedger, merge_transactions, validated_lines
+from creditflow.jobs.common import current_transactions, write_table
+from creditflow.plans.ingest import LineLedger, merge_transactions
 from creditflow.session import new_table_dir
 from creditflow.sources.csv_drops import read_transactions_csv as parse_files
 from creditflow.sources.tables import read_table

@@ -20,9 +20,10 @@ TRANSACTION_FIELDS = [
     ("ChannelId", "string"), ("Amount", "double"), ("Value", "bigint"),
     ("TransactionStartTime", "string"), ("PricingStrategy", "int"), ("FraudResult", "int"),
 ]
+_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType(), "int": T.IntegerType()}
 LINE_SCHEMA = T.StructType(
     [T.StructField("drop_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
-    + [T.StructField(n, T._parse_datatype_string(t)) for n, t in TRANSACTION_FIELDS]
+    + [T.StructField(n, _TYPES[t]) for n, t in TRANSACTION_FIELDS]
 )
 
 # A field after a leading comma: a quoted field ("" escapes a quote) or plain text.
