@@ -27,11 +27,15 @@ def read_weights(weights: DataFrame) -> dict[str, float]:
 
 
 def scorecard_margin(weights: dict[str, float]) -> Column:
-    """intercept + sum(weight * column named by the term)."""
+    """intercept + sum(weight * column named by the term), terms in name order.
+
+    A fixed order keeps the floating-point sum identical however the weights
+    were stored and reloaded.
+    """
     m = F.lit(weights.get(INTERCEPT, 0.0))
-    for term, w in weights.items():
+    for term in sorted(weights):
         if term != INTERCEPT:
-            m = m + F.lit(w) * F.col(term)
+            m = m + F.lit(weights[term]) * F.col(term)
     return m
 
 
