@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.jobs import SNAPSHOT
-from creditflow.jobs.common import centroids, customer_table, materialize, rfm_table, weights, write_table
+from creditflow.jobs.common import centroids, customer_table, materialize, weights, write_table
 from creditflow.operators import cleaning, encoding, features, metrics, sampling
-from creditflow.operators.segments import RAW_COLUMNS, Z_COLUMNS, cluster_profile as profile_of
+from creditflow.operators.segments import RAW_COLUMNS, cluster_profile as profile_of
 from creditflow.operators.segments import cluster_risk_rank as rank_of
 from creditflow.operators.validation import validate_scores as validate_score_rows
 from creditflow.plans.scorecard import ScoringBundle, score_features
@@ -17,38 +17,42 @@ from creditflow.session import new_table_dir
 from creditflow.sources.tables import read_transactions
 
 
-def _assigned(spark: SparkSession, data_dir: str):
-    rfm = rfm_table(spark, data_dir)
-    model = fixed_segment_model(rfm, centroids(spark, data_dir))
-    return rfm, model, model.assign(rfm)
+def _segmented(spark: SparkSession, data_dir: str):
+    """Customer table, fixed-centroid segment model and the per-customer segment and label.
+
+    Everything below derives from one materialized customer table, so the
+    transactions are deduplicated and aggregated once per job.
+    """
+    cust = customer_table(spark, data_dir)
+    model = fixed_segment_model(cust, centroids(spark, data_dir))
+    flags = materialize(model.label(cust).select("CustomerId", *RAW_COLUMNS, "cluster_id", "is_high_risk"))
+    return cust, model, flags
 
 
 def assign_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, assigned = _assigned(spark, data_dir)
-    return assigned.select("CustomerId", "cluster_id")
+    _, _, flags = _segmented(spark, data_dir)
+    return flags.select("CustomerId", "cluster_id")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, assigned = _assigned(spark, data_dir)
-    return profile_of(assigned).select("cluster_id", "customers", *RAW_COLUMNS)
+    _, _, flags = _segmented(spark, data_dir)
+    return profile_of(flags).select("cluster_id", "customers", *RAW_COLUMNS)
 
 
 def cluster_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, assigned = _assigned(spark, data_dir)
-    return rank_of(profile_of(assigned))
+    _, _, flags = _segmented(spark, data_dir)
+    return rank_of(profile_of(flags))
 
 
 def high_risk_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    rfm, model, _ = _assigned(spark, data_dir)
-    return model.label(rfm).select("CustomerId", "cluster_id", "is_high_risk")
+    _, _, flags = _segmented(spark, data_dir)
+    return flags.select("CustomerId", "cluster_id", "is_high_risk")
 
 
-def _labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_customers(spark: SparkSession, data_dir: str, segmented=None) -> DataFrame:
     """Customer features left-joined with the proxy label of the fixed segments."""
-    cust = customer_table(spark, data_dir)
-    model = fixed_segment_model(cust, centroids(spark, data_dir))
-    labels = model.label(cust).select("CustomerId", "is_high_risk")
-    return features.attach_label(cust, labels)
+    cust, _, flags = segmented or _segmented(spark, data_dir)
+    return features.attach_label(cust, flags.select("CustomerId", "is_high_risk"))
 
 
 def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +63,8 @@ def drop_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.drop_unlabeled(_labelled_customers(spark, data_dir))
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = materialize(features.drop_unlabeled(_labelled_customers(spark, data_dir)))
+def _prepared(spark: SparkSession, data_dir: str, segmented=None) -> DataFrame:
+    labelled = materialize(features.drop_unlabeled(_labelled_customers(spark, data_dir, segmented)))
     medians = cleaning.fit_medians(labelled, features.FEATURE_COLUMNS)
     cleaned = cleaning.clean_features(labelled, medians)
     return encoding.assemble_features(cleaned, features.FEATURE_COLUMNS)
@@ -70,10 +74,9 @@ def prepare_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prepared(spark, data_dir).select("CustomerId", "features", "is_high_risk")
 
 
-def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rfm, model, _ = _assigned(spark, data_dir)
-    flags = materialize(model.label(rfm).select("CustomerId", "is_high_risk"))
-    return sampling.stratified_split(flags)
+def _split(spark: SparkSession, data_dir: str, segmented=None) -> DataFrame:
+    _, _, flags = segmented or _segmented(spark, data_dir)
+    return sampling.stratified_split(flags.select("CustomerId", "is_high_risk"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +93,10 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = materialize(_prepared(spark, data_dir))
-    split = materialize(_split(spark, data_dir).select("CustomerId", "split"))
-    return prepared.join(split, "CustomerId")
+    """Prepared rows with their split; the split and the features share one segmentation."""
+    seg = _segmented(spark, data_dir)
+    split = materialize(_split(spark, data_dir, seg).select("CustomerId", "split", "_pos", "_seats"))
+    return _prepared(spark, data_dir, seg).join(split, "CustomerId")
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +140,7 @@ def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    rfm, model, _ = _assigned(spark, data_dir)
-    flags = model.label(rfm).select("CustomerId", "cluster_id", "is_high_risk")
+    _, _, flags = _segmented(spark, data_dir)
     scores = score_customers(spark, data_dir)
     joined = flags.join(scores.withColumnRenamed("customer_id", "CustomerId"), "CustomerId")
     return joined.groupBy("cluster_id").agg(

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.jobs import SNAPSHOT
-from creditflow.jobs.common import customer_table, materialize, rfm_table, write_table
-from creditflow.jobs.segments import _prepared, _split
+from creditflow.jobs.common import customer_table, materialize, rfm_table
+from creditflow.jobs.segments import _test_rows
 from creditflow.operators import cleaning, encoding, features, sampling
-from creditflow.operators.segments import Z_COLUMNS
 from creditflow.plans import training as T
 from creditflow.plans.segmentation import fit_kmeans_segments
 from creditflow.session import new_table_dir, workspace_dir
@@ -49,15 +48,13 @@ def high_risk_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_test(spark: SparkSession, data_dir: str):
-    prepared = _prepared(spark, data_dir)
-    split = _split(spark, data_dir).select("CustomerId", "split", "_pos", "_seats")
-    rows = materialize(T.with_vector(prepared.join(split, "CustomerId")))
+    rows = materialize(T.with_vector(_test_rows(spark, data_dir)))
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), rows
 
 
 def _single_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     train, test, _ = _train_test(spark, data_dir)
-    _, pred = T.fit_predict(family, FIXED_POINTS[family], train, test, SEED)
+    _, pred = T.fit_predict(family, FIXED_POINTS[family], T.fitting_frame(train), test, SEED)
     return pred.select("CustomerId", "probability")
 
 
@@ -76,7 +73,7 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five drawn points per family with their mean CV AUC; the chosen one is refitted."""
     _, _, rows = _train_test(spark, data_dir)
-    folds = materialize(sampling.stratified_folds(rows))
+    folds = T.fitting_frame(materialize(sampling.stratified_folds(rows)))
     out = []
     for family in T.FAMILIES:
         points, scores, best, _model = T.random_search(family, folds, seed=SEED)
@@ -104,8 +101,8 @@ def run_training(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT, s
         cleaned = cleaning.clean_features(df, medians)
         return T.with_vector(encoding.assemble_features(cleaned, features.FEATURE_COLUMNS))
 
-    folds = materialize(prep(sampling.stratified_folds(split)))
-    test = materialize(prep(split.where(F.col("split") == "test")))
+    folds = T.fitting_frame(materialize(prep(sampling.stratified_folds(split))))
+    test = T.fitting_frame(materialize(prep(split.where(F.col("split") == "test"))))
 
     results, models = [], []
     for family in T.FAMILIES:
