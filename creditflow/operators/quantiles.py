@@ -11,7 +11,9 @@ statistics in three distributed passes:
 3. rank only the values inside each bracket and pick the wanted ranks.
 
 A bracket holds about ``6 n / accuracy`` values; the accuracy grows with n so
-that stays under ``max_bracket``.  Only a handful of numbers reach the driver.
+that stays under ``max_bracket``.  A column with at most ``max_bracket``
+values is ranked whole in pass 3 and skips pass 2.  Only a handful of
+numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -102,18 +104,25 @@ def exact_quantiles(
     def bracket_frame(rows):
         return F.broadcast(spark.createDataFrame([t[:6] for t in rows], schema))
 
+    # Small columns are ranked whole: no bracket to verify.
+    small = {k for k, row in stats.items() if row["n"] <= max_bracket}
+    targets = [(t[0], t[1], -_INF, _INF, t[4], t[5], t[6]) if t[0] in small else t for t in targets]
+    counts = {(t[0], t[1]): (0, stats[t[0]]["n"]) for t in targets if t[0] in small}
+
     # Pass 2: verify each bracket holds its ranks; widen the ones that do not.
     for attempt in range(3):
-        counts = {
+        if all(t[0] in small for t in targets):
+            break
+        counts.update({
             (r["k"], r["j"]): (r["below"], r["inside"])
-            for r in long.join(bracket_frame(targets), "k")
+            for r in long.join(bracket_frame([t for t in targets if t[0] not in small]), "k")
             .groupBy("k", "j")
             .agg(
                 F.count_if(F.col("v") < F.col("lo")).alias("below"),
                 F.count_if((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).alias("inside"),
             )
             .collect()
-        }
+        })
         bad = [t for t in targets if not (counts[(t[0], t[1])][0] <= t[4]
                                           and sum(counts[(t[0], t[1])]) >= t[5] + 1)]
         if not bad:
