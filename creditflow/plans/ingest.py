@@ -104,6 +104,10 @@ class LineLedger:
         return quarantine(self.lines())
 
 
+# Above this many source ids the merge joins by shuffle instead of broadcasting them.
+BROADCAST_IDS = 5_000_000
+
+
 def merge_transactions(target: DataFrame, source: DataFrame) -> DataFrame:
     """Upsert ``source`` into ``target`` by TransactionId.
 
@@ -111,9 +115,20 @@ def merge_transactions(target: DataFrame, source: DataFrame) -> DataFrame:
     target row of its id only when its version is strictly later; new ids
     are inserted; unmatched target rows stay.  Merging the same source again
     changes nothing, since its rows are then no longer strictly later.
+
+    Only target rows whose id occurs in the source take part in the
+    resolution shuffle; the rest pass through a semi/anti join against the
+    source ids, which are broadcast when their count is under
+    ``BROADCAST_IDS``, so the large target is never shuffled.
     """
     cols = target.columns
-    both = (target.select(*cols).withColumn("_side", F.lit(0))
+    ids = source.select("TransactionId").distinct()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    untouched = target.join(ids, "TransactionId", "left_anti").select(*cols)
+    touched = target.join(ids, "TransactionId", "left_semi").select(*cols)
+    both = (touched.withColumn("_side", F.lit(0))
             .unionByName(source.select(*cols).withColumn("_side", F.lit(1))))
-    return latest_versions(both, "TransactionId",
-                           [F.col("version_at").desc(), F.col("_side").asc()]).select(*cols)
+    resolved = latest_versions(both, "TransactionId",
+                               [F.col("version_at").desc(), F.col("_side").asc()]).select(*cols)
+    return untouched.unionByName(resolved)
