@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -26,21 +28,24 @@ from creditflow.llm.pieces import PieceEncoder, byte_letters, library_ids, load_
 
 #: Words in the lexicon.  They cover most of a text; the rest is merged.
 LEXICON_WORDS = 50_000
+#: Characters of a word in the lexicon; longer ones are merged.
+LONGEST_WORD = 64
 
 
-def _counts(tokenizer: str, kept: int = 400_000):
+def _counts(tokenizer: str, kept: int = 300_000):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         special, seen = special_texts(tokenizer), Counter()
 
         def flush() -> pa.RecordBatch:
-            batch = pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())],
+            rows = [(word, n) for word, n in seen.items() if len(word) <= LONGEST_WORD]
+            batch = pa.record_batch([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())],
                                     ["word", "n"])
             seen.clear()
             return batch
 
         for batch in batches:
             for text in batch.column("text"):
-                seen.update(w for w in split_pieces(text.as_py() or "", special) if len(w) <= 64)
+                seen.update(split_pieces(text.as_py() or "", special))
                 if len(seen) > kept:
                     yield flush()
         yield flush()
@@ -96,13 +101,13 @@ def _encoder(tokenizer: str, lexicon_file: str) -> PieceEncoder:
     def merged(piece: str) -> bytes:
         if any(s in piece for s in special):
             return library_ids(tokenizer)([piece])[0]
-        return np.array(merge(piece), "<u4").tobytes()
+        return array("I", merge(piece)).tobytes()
 
     def encode_new(pieces: list[str]) -> list[bytes]:
         ranks = lexicon.ranks([p.encode() for p in pieces]).tolist()
         return [lexicon.ids(rank) if rank >= 0 else merged(p) for p, rank in zip(pieces, ranks)]
 
-    return PieceEncoder(encode_new, special)
+    return PieceEncoder(encode_new, special, kept=400_000)
 
 
 def _encode(tokenizer: str, lexicon_file: str):
@@ -140,10 +145,12 @@ def _decode(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                texts = [b"".join(map(table.__getitem__, ids.values.to_pylist() if ids.is_valid else ())).decode("utf-8", "replace")
-                         for ids in part.column("ids")]
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                ids = part.column("ids")
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).tolist()
+                tokens = list(map(table.__getitem__, ids.flatten().to_numpy().tolist()))
+                texts = [b"".join(tokens[a:b]).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
                 yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())],
                                       ["doc_id", "ids", "text"])
 

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.llm.storage import materialize
+from creditflow.llm.storage import materialize, written
 
 #: Hash ranges in which a leaf's tokens are summed to find where its prefix ends.
 _RANGES = 1 << 16
@@ -109,7 +109,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[Column], weights: Mapping[str,
             .groupBy(*names, "order", "start", "rest").agg(F.sum("tokens").alias("tokens"))
             .withColumn("start", F.col("start") + before("order")).where("start < rest")
             .groupBy(*names).agg(F.max("order").alias("cut")))
-    plan = budgets.join(cuts, names, "left").select(*names, "epochs", "cut")
+    plan = written(budgets.join(cuts, names, "left").select(*names, "epochs", "cut"), "mixture_plan")
 
     times = F.col("epochs") + F.when(F.col("order") <= F.col("cut"), 1).otherwise(0)
     return (placed.join(plan, names).withColumn("times", times).where("times > 0")

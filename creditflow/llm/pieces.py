@@ -82,8 +82,8 @@ def library_ids(path: str) -> Callable[[list[str]], list[bytes]]:
 class PieceEncoder:
     """Turns texts into ids; ``encode_new`` gives the ids of pieces it hasn't met lately."""
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], special: Iterable[str] = ()):
-        self._encode_new, self._special, self._known = encode_new, tuple(special), {}
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], special: Iterable[str] = (), kept: int = KEPT):
+        self._encode_new, self._special, self._kept, self._known = encode_new, tuple(special), kept, {}
 
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
         group, size = [], 0
@@ -96,7 +96,7 @@ class PieceEncoder:
         yield from self._encode(group)
 
     def _encode(self, group: list[list[str]]) -> list[bytes]:
-        if len(self._known) > KEPT:
+        if len(self._known) > self._kept:
             self._known.clear()
         new: set[str] = set()
         for pieces in group:

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditflow.session import workspace_dir
+from creditflow.session import new_table_dir, workspace_dir
 from creditflow.sources import tables
 
 
@@ -31,3 +31,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     workspace_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back, so that Spark knows its size when it plans a join."""
+    path = new_table_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
