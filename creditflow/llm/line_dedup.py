@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.llm.storage import written
+
 #: Elements that end a line of visible text.
 _BLOCKS = "address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul"
 
@@ -18,7 +20,7 @@ def html_lines(html: Column) -> Column:
 
 def text_lines(text: Column) -> Column:
     """The lines of a text, trimmed, without empty ones; null has none."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\R"), F.trim)
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\R"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: line != "")
 
 
@@ -47,10 +49,10 @@ def drop_site_boilerplate(pages: DataFrame, host: Column, lines: Column, id_col:
     page = pages.select(F.col(id_col).alias("id"), F.coalesce(host, F.lit("")).alias("host"), lines.alias("lines"))
     marks = page.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("mark"))
     totals = page.groupBy("host").agg(F.count("*").alias("pages"))
-    boilerplate = (marks.groupBy("host", "mark").agg(F.count("*").alias("with_line"))
+    boilerplate = written(marks.groupBy("host", "mark").agg(F.count("*").alias("with_line"))
                    .where(F.col("with_line") >= min_pages)
                    .join(totals, "host").where(F.col("with_line") > ratio * F.col("pages"))
-                   .groupBy("host").agg(F.collect_list("mark").alias("marks")))
+                   .groupBy("host").agg(F.collect_list("mark").alias("marks")), "site_boilerplate")
     kept = F.when(F.col("marks").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: ~F.array_contains("marks", F.xxhash64(x))))
     return (page.join(boilerplate, "host", "left")
