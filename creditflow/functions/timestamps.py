@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted layout: date, 'T' or one space, clock with 0-6 fraction digits, then
 # an optional 'Z' or +HH:MM / -HH:MM zone suffix that is dropped, not applied.
-TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?$"
+TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_timestamp(text: Column | str) -> Column:

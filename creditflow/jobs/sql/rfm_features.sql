@@ -14,7 +14,7 @@ rfm AS (
   SELECT *, CASE WHEN last_t IS NULL THEN NULL
                  ELSE greatest(0, date_sub('day', last_t, TIMESTAMP '2025-07-01 00:00:00')) END AS Recency,
          n AS Frequency, coalesce(CAST(amt_sum AS DOUBLE), 0.0) AS Monetary,
-         CASE WHEN amt_n > 0 THEN CAST(amt_sum AS DOUBLE) / amt_n END AS AvgAmount,
+         CASE WHEN amt_n > 0 THEN CAST(CAST(amt_sum * 100 AS BIGINT) AS DOUBLE) / (100 * amt_n) END AS AvgAmount,
          coalesce(amt_std, 0.0) AS StdAmount
   FROM agg),
 feat AS (

@@ -12,10 +12,13 @@ from creditflow.streaming.requests_stream import start_request_scoring
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream every request through the scorer and return the written results."""
+    """Stream every request through the scorer and return the written results.
+
+    The path is a pattern because a stream reads a single file only through one; it fits a folder too.
+    """
     root = new_table_dir(spark, "request_scores")
-    q = start_request_scoring(spark, data_dir, weights(spark, data_dir), SNAPSHOT,
-                              f"{root}/out", f"{root}/checkpoint", file_glob="score_requests.parquet")
+    q = start_request_scoring(spark, f"{data_dir}/score_requests.parquet*", weights(spark, data_dir), SNAPSHOT,
+                              f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/out")
 
@@ -23,7 +26,6 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every landed file into a ledger and return the resulting transaction table."""
     root = new_table_dir(spark, "csv_stream")
-    q = start_drop_ingest(spark, data_dir, f"{root}/ledger", f"{root}/checkpoint",
-                          file_glob="csv_drops.parquet")
+    q = start_drop_ingest(spark, f"{data_dir}/csv_drops.parquet*", f"{root}/ledger", f"{root}/checkpoint")
     q.awaitTermination()
     return ledger_table(spark, f"{root}/ledger")

@@ -75,8 +75,9 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, rows = _train_test(spark, data_dir)
     folds = T.fitting_frame(materialize(sampling.stratified_folds(rows)))
     out = []
-    for family in T.FAMILIES:
-        points, scores, best, _model = T.random_search(family, folds, seed=SEED)
+    found = T.search_families(folds, seed=SEED)
+    folds.unpersist()
+    for family, (points, scores, best, _model) in found.items():
         for i, (p, s) in enumerate(zip(points, scores)):
             out.append((family, T.params_text(p), float(s), i == best))
     return spark.createDataFrame(out, "model_type string, params map<string,string>, mean_cv_auc double, "
@@ -105,11 +106,12 @@ def run_training(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT, s
     test = T.fitting_frame(materialize(prep(split.where(F.col("split") == "test"))))
 
     results, models = [], []
-    for family in T.FAMILIES:
-        points, scores, best, model = T.random_search(family, folds, seed=seed)
+    for family, (points, scores, best, model) in T.search_families(folds, seed=seed).items():
         m = T.evaluate(model, test)
         results.append({"model_type": family, "params": T.params_text(points[best]), **m})
         models.append(model)
+    folds.unpersist()
+    test.unpersist()
     winner = T.pick_best(results)
     for i, r in enumerate(results):
         r["is_best"] = i == winner

@@ -63,10 +63,15 @@ def customer_aggregates(tx: DataFrame, customer_col: str = "CustomerId") -> Data
 
 
 def _mean(total: Column, count: Column) -> Column:
-    # The sum is exact, so a double division gives the double nearest the true mean.
+    # The sum is a whole number, so a double division gives the double nearest the true mean.
     return F.when(count > 0, total.cast("double") / count.cast("double"))
 
 
+def _mean_amount(total: Column, count: Column) -> Column:
+    # Whole cents are exact in a double, so the one division gives the double nearest the true mean.
+    return F.when(count > 0, (total * 100).cast("bigint").cast("double") / (count * 100).cast("double"))
+
+
 def rfm_from_aggregates(agg: DataFrame, snapshot: str | _dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
     """Project the aggregates to the nine RFM features (keeps the raw aggregates)."""
     recency = F.greatest(F.lit(0).cast("long"), F.timestamp_diff("DAY", F.col("_last_t"), snapshot_literal(snapshot)))
@@ -75,7 +80,7 @@ def rfm_from_aggregates(agg: DataFrame, snapshot: str | _dt.datetime = DEFAULT_S
         agg.withColumn("Recency", F.when(F.col("_last_t").isNotNull(), recency).cast("long"))
         .withColumn("Frequency", F.col("_n").cast("long"))
         .withColumn("Monetary", monetary)
-        .withColumn("AvgAmount", _mean(F.col("_amt_sum"), F.col("_amt_n")))
+        .withColumn("AvgAmount", _mean_amount(F.col("_amt_sum"), F.col("_amt_n")))
         .withColumn("StdAmount", F.coalesce(F.col("_amt_std"), F.lit(0.0)))
         .withColumn("Monetary_log", log1p_keep("Monetary"))
         .withColumn("Frequency_log", log1p_keep(F.col("Frequency").cast("double")))
@@ -93,7 +98,7 @@ def _summary_columns() -> list[Column]:
     return [
         F.col("_n").cast("long").alias("TransactionCount"),
         round2_half_even(F.coalesce(F.col("_amt_sum").cast("double"), F.lit(0.0))).alias("TotalAmount"),
-        round2_half_even(_mean(F.col("_amt_sum"), F.col("_amt_n"))).alias("AvgAmountRounded"),
+        round2_half_even(_mean_amount(F.col("_amt_sum"), F.col("_amt_n"))).alias("AvgAmountRounded"),
         round2_half_even(F.coalesce(F.col("_amt_std"), F.lit(0.0))).alias("StdAmountRounded"),
         round2_half_even(_mean(F.col("_fraud_sum"), F.col("_fraud_n"))).alias("FraudRate"),
     ]

@@ -41,7 +41,10 @@ def missing_values(df: DataFrame) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, sample std, min, exact p25/p50/p75 and max per numeric column."""
+    """count, mean, sample std, min, exact p25/p50/p75 and max per numeric column.
+
+    A column without values has count 0 and nothing else.
+    """
     long = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns]).unpivot(
         [], columns, "column_name", "v").where(F.col("v").isNotNull())
     basic = long.groupBy("column_name").agg(
@@ -51,8 +54,8 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     spark = df.sparkSession
     qdf = spark.createDataFrame([(c, *q[c]) for c in columns],
                                 "column_name string, p25 double, p50 double, p75 double")
-    return basic.join(F.broadcast(qdf), "column_name").select(
-        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    return qdf.join(basic, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def amount_stats(df: DataFrame, col: str = "Amount") -> DataFrame:

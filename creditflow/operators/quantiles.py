@@ -2,18 +2,11 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a global exact median over billions of rows would land
-in a single task.  ``exact_quantiles`` instead selects the exact order
-statistics in three distributed passes:
-
-1. count the values and sketch them with ``percentile_approx`` (mergeable,
-   bounded memory) to get a value bracket around each wanted rank;
-2. count, per bracket, how many values fall below it and inside it;
-3. rank only the values inside each bracket and pick the wanted ranks.
-
-A bracket holds about ``6 n / accuracy`` values; the accuracy grows with n so
-that stays under ``max_bracket``.  A column with at most ``max_bracket``
-values is ranked whole in pass 3 and skips pass 2.  Only a handful of
-numbers reach the driver.
+in a single task.  ``exact_quantiles`` counts the rows of each distinct value
+first, so that a common value costs one row however often it occurs.  The
+distinct values are cut into ranges, whose counts tell in which range each
+wanted rank lies; only these ranges are then ranked, one task each.  A few
+numbers for each range are all that reaches the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +15,8 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from creditflow.session import workspace_dir
 
 _INF = float("inf")
 
@@ -54,103 +48,53 @@ def exact_quantiles(
     probs: list[float],
     *,
     keep_infinite: bool = False,
-    accuracy: int = 10_000,
-    max_bracket: int = 2_000_000,
+    ranges: int = 256,
 ) -> dict[str, list[float | None]]:
     """Exact percentiles by linear interpolation at position p * (n - 1).
 
     Missing values (NULL, NaN) are skipped; infinities too unless
     ``keep_infinite``.  Returns, per column, one value per probability, or
-    None where the column has no value.
+    None where the column has no value.  A task ranks about one in ``ranges``
+    of a column's distinct values.
     """
-    spark = df.sparkSession
-    long = _long_values(df, columns, keep_infinite)
-
-    for _ in range(4):
-        margin = 3.0 / accuracy
-        points = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
-        stats = {
-            r["k"]: r
-            for r in long.groupBy("k")
-            .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", points, accuracy).alias("a"))
-            .collect()
-        }
-        biggest = max((r["n"] for r in stats.values()), default=0)
-        if biggest * 6.0 / accuracy <= max_bracket or accuracy >= 10**7:
-            break
-        accuracy = min(10**7, int(math.ceil(biggest * 6.0 / max_bracket)))
-
-    targets = []  # (k, j, lo, hi, rank_lo, rank_hi, frac)
-    for k, row in stats.items():
-        n = row["n"]
-        approx = dict(zip(points, row["a"]))
-        for j, p in enumerate(probs):
-            pos = p * (n - 1)
-            r_lo, r_hi = int(math.floor(pos)), int(math.ceil(pos))
-            lo = approx[min(1.0, max(0.0, p - margin))]
-            hi = approx[min(1.0, max(0.0, p + margin))]
-            targets.append((k, j, float(lo), float(hi), r_lo, r_hi, pos - r_lo))
-
+    workspace_dir(df.sparkSession)
+    values = (_long_values(df, columns, keep_infinite).groupBy("k", "v")
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    points = [i / ranges for i in range(1, ranges)]
+    cuts = {r["k"]: sorted(set(r["cuts"])) for r in
+            values.groupBy("k").agg(F.percentile_approx("v", points, 10 * ranges).alias("cuts")).collect()}
     result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    if not targets:
+    if not cuts:
         return result
-
-    schema = T.StructType([
-        T.StructField("k", T.StringType()), T.StructField("j", T.IntegerType()),
-        T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
-        T.StructField("r_lo", T.LongType()), T.StructField("r_hi", T.LongType()),
-    ])
-
-    def bracket_frame(rows):
-        return F.broadcast(spark.createDataFrame([t[:6] for t in rows], schema))
-
-    # Small columns are ranked whole: no bracket to verify.
-    small = {k for k, row in stats.items() if row["n"] <= max_bracket}
-    targets = [(t[0], t[1], -_INF, _INF, t[4], t[5], t[6]) if t[0] in small else t for t in targets]
-    counts = {(t[0], t[1]): (0, stats[t[0]]["n"]) for t in targets if t[0] in small}
-
-    # Pass 2: verify each bracket holds its ranks; widen the ones that do not.
-    for attempt in range(3):
-        if all(t[0] in small for t in targets):
-            break
-        counts.update({
-            (r["k"], r["j"]): (r["below"], r["inside"])
-            for r in long.join(bracket_frame([t for t in targets if t[0] not in small]), "k")
-            .groupBy("k", "j")
-            .agg(
-                F.count_if(F.col("v") < F.col("lo")).alias("below"),
-                F.count_if((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).alias("inside"),
-            )
-            .collect()
-        })
-        bad = [t for t in targets if not (counts[(t[0], t[1])][0] <= t[4]
-                                          and sum(counts[(t[0], t[1])]) >= t[5] + 1)]
-        if not bad:
-            break
-        widened = []
-        for t in targets:
-            if t in bad:
-                widened.append((t[0], t[1], -_INF, _INF, t[4], t[5], t[6]))
-            else:
-                widened.append(t)
-        targets = widened
-
-    below = {key: c[0] for key, c in counts.items()}
-    picks_schema = T.StructType(schema.fields + [T.StructField("below", T.LongType())])
-    picks_frame = F.broadcast(spark.createDataFrame(
-        [t[:6] + (below[(t[0], t[1])],) for t in targets], picks_schema))
-    w = Window.partitionBy("k", "j").orderBy("v")
-    picked = (
-        long.join(picks_frame, "k")
-        .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .withColumn("rank", F.row_number().over(w) - 1 + F.col("below"))
-        .where((F.col("rank") == F.col("r_lo")) | (F.col("rank") == F.col("r_hi")))
-        .select("k", "j", "rank", "v")
-        .collect()
-    )
-    at = {(r["k"], r["j"], r["rank"]): r["v"] for r in picked}
-    for k, j, _lo, _hi, r_lo, r_hi, frac in targets:
-        result[k][j] = _interpolate(at[(k, j, r_lo)], at[(k, j, r_hi)], frac)
+    bounds = F.create_map(*[x for k, c in cuts.items() for x in (F.lit(k), F.array(*map(F.lit, c)))])
+    placed = values.withColumn("r", F.size(F.filter(bounds[F.col("k")], lambda cut: cut < F.col("v"))))
+    counts: dict[str, list[tuple[int, int]]] = {}
+    for row in placed.groupBy("k", "r").agg(F.sum("n").alias("n")).orderBy("k", "r").collect():
+        counts.setdefault(row["k"], []).append((row["r"], row["n"]))
+
+    wanted = []  # (column, range, rows before the range, rank)
+    for k, sizes in counts.items():
+        total = sum(n for _, n in sizes)
+        for rank in sorted({f(p * (total - 1)) for p in probs for f in (math.floor, math.ceil)}):
+            before = 0
+            for r, n in sizes:
+                if rank < before + n:
+                    wanted.append((k, r, before, rank))
+                    break
+                before += n
+    targets = df.sparkSession.createDataFrame(wanted, "k string, r int, before long, rank long")
+    running = Window.partitionBy("k", "r").orderBy("v")
+    ranked = (placed.join(F.broadcast(targets.select("k", "r", "before").distinct()), ["k", "r"])
+              .withColumn("end", F.col("before") + F.sum("n").over(running)))
+    found = (ranked.join(F.broadcast(targets.drop("before")), ["k", "r"])
+             .where((F.col("end") > F.col("rank")) & (F.col("end") - F.col("n") <= F.col("rank")))
+             .select("k", "rank", "v").collect())
+    at = {(row["k"], row["rank"]): row["v"] for row in found}
+    for k, sizes in counts.items():
+        for j, p in enumerate(probs):
+            position = p * (sum(n for _, n in sizes) - 1)
+            low, high = math.floor(position), math.ceil(position)
+            result[k][j] = _interpolate(at[k, low], at[k, high], position - low)
     return result
 
 

@@ -11,16 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditflow.session import workspace_dir
 
-def running_sum_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
+
+def running_sum_before(df: DataFrame, order_col: str | list[str], value_col: str, out_col: str,
                        partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over rows with a smaller ``order_col``.
 
-    ``order_col`` must be unique per row (aggregate ties first).
+    ``order_col``, one column or several, must be unique per row (aggregate ties first).
     """
+    order = [order_col] if isinstance(order_col, str) else order_col
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    # Range bounds are sampled anew in every execution, so the ranges are written down once for both uses.
+    workspace_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy("_part").agg(F.sum(value_col).alias("_ptotal"))
     offsets = totals.select(
         "_part",

@@ -27,7 +27,8 @@ LINE_SCHEMA = T.StructType(
 )
 
 # A field after a leading comma: a quoted field ("" escapes a quote) or plain text.
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats never backtrack, so a very long field needs no stack.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 _INTEGER = r"^[+-]?\d+$"
 
@@ -35,10 +36,9 @@ _INTEGER = r"^[+-]?\d+$"
 def split_fields(line: Column) -> Column:
     """CSV fields of one line as array<string>; quotes removed, '""' unescaped, '' -> NULL."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"'),
-        F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
-    ).otherwise(F.when(f != "", f)))
+    plain = F.transform(raw, lambda f: F.when(
+        f.startswith('"'), F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    return F.transform(plain, lambda f: F.when(f != "", f))
 
 
 def _typed(text: Column, dtype: str) -> Column:

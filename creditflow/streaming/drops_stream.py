@@ -19,13 +19,10 @@ DROP_SCHEMA = "drop_id bigint, file_name string, landed_at timestamp, content st
 
 
 def start_drop_ingest(spark: SparkSession, source_path: str, ledger_path: str, checkpoint_path: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None) -> StreamingQuery:
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     reader = spark.readStream.schema(DROP_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     lines = validated_lines(reader.parquet(source_path))
     writer = (lines.writeStream.format("parquet").outputMode("append")
               .option("path", f"{ledger_path}/lines").option("checkpointLocation", checkpoint_path))
