@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from creditflow.llm.lexicon import Lexicon, compile_lexicon
 from creditflow.llm.pieces import PieceEncoder, byte_letters, library_ids, load_tokenizer, special_texts, split_pieces
+from creditflow.llm.storage import materialize
 
 #: Words in the lexicon.  They cover most of a text; the rest is merged.
 LEXICON_WORDS = 50_000
@@ -57,7 +58,8 @@ def frequent_words(docs: DataFrame, tokenizer: str, text_col: str = "text", word
     """The ``words`` most frequent words of all texts, with the space before them."""
     counted = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(_counts(tokenizer), "word string, n long")
     top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
-    return [row.word for row in top.select("word").collect()]
+    # Written first, so that the partitions' candidates meet in a shuffle and not at the driver.
+    return [row.word for row in materialize(top.select("word")).collect()]
 
 
 def ship_lexicon(docs: DataFrame, tokenizer: str, words: list[str]) -> str:
