@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,24 +19,55 @@ from pyspark.sql.types import StringType, StructField, StructType
 #: Hashes kept for each document; the standard error of a likeness is about 1/sqrt(SIZE).
 SIZE = 64
 _DIGITS = 10
+#: An odd 64-bit number with mixed bits.
+_BASE = 0x9E3779B97F4A7C15
 
 
-def phrases(text: str) -> set[str]:
-    """Parse a text from the left: each phrase is the shortest one not seen before."""
-    seen: set[str] = set()
-    start = 0
-    for end in range(1, len(text) + 1):
-        if (phrase := text[start:end]) not in seen:
-            seen.add(phrase)
-            start = end
-    return seen
+def phrase_ends(text: str) -> list[int]:
+    """Parse a text from the left and tell where its phrases end: each is the shortest one not seen before.
+
+    Every phrase is an earlier one and one more character, so the dictionary is a tree of characters.
+    What remains at the end of a text is an earlier phrase, or the beginning of one.
+    """
+    ends: list[int] = []
+    node = root = {}
+    for end, char in enumerate(text, 1):
+        if char in node:
+            node = node[char]
+        else:
+            node[char] = {}
+            node = root
+            ends.append(end)
+    return ends
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
+def phrase_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each phrase, which depends on its characters only and not on its place.
+
+    Sums of characters times powers of a base, all modulo 2**64, give the hash of any
+    part of the text by one subtraction; dividing by the power at its start removes the place.
+    """
+    ends = np.array([0, *phrase_ends(text)], np.int64)
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+    sums = np.zeros(len(chars) + 1, np.uint64)
+    np.cumsum(chars * _powers(_BASE, len(chars)), out=sums[1:])
+    hashes = np.diff(sums[ends]) * _powers(pow(_BASE, -1, 2**64), len(chars) + 1)[ends[:-1]]
+    for _ in range(2):  # spread every bit over the whole number
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_BASE)
+    return hashes ^ (hashes >> np.uint64(32))
 
 
 def text_fingerprint(text: str, size: int = SIZE) -> str:
     """The ``size`` smallest phrase hashes, ascending, as hex digits of equal length."""
-    digest = xxhash.xxh64_intdigest
-    hashes = {digest(p) >> (64 - 4 * _DIGITS) for p in phrases(text)}
-    return "".join(f"{h:0{_DIGITS}x}" for h in sorted(hashes)[:size])
+    hashes = np.sort(phrase_hashes(text) >> np.uint64(64 - 4 * _DIGITS))
+    distinct = hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
+    return distinct[:size].astype(">u8").view(np.uint8).reshape(-1, 8)[:, -_DIGITS // 2:].tobytes().hex()
 
 
 def add_fingerprint(docs: DataFrame, text_col: str = "text", name: str = "fingerprint", size: int = SIZE) -> DataFrame:

@@ -153,7 +153,9 @@ def test_urls_by_rule_and_by_links(spark):
 
 
 def test_phrase_fingerprints(spark, docs):
-    assert phrases.phrases("abababa") == {"a", "b", "ab", "aba"}
+    assert phrases.phrase_ends("abababa") == [1, 2, 4, 7]  # a, b, ab, aba
+    ab_first, ab_later = phrases.phrase_hashes("abab")[2], phrases.phrase_hashes("xyabab")[4]
+    assert ab_first == ab_later and len(set(phrases.phrase_hashes("abababa"))) == 4
     found = {r.doc_id: r.fingerprint for r in phrases.add_fingerprint(docs).collect()}
     assert found[0] == found[40] != found[1] and found[59] == found[60] == ""
     pair = spark.createDataFrame([(found[2], found[2]), ("", ""), (found[2], "")], "a string, b string")
