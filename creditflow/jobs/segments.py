@@ -74,6 +74,19 @@ def prepare_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prepared(spark, data_dir).select("CustomerId", "features", "is_high_risk")
 
 
+def feature_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature alone tells high-risk customers apart: 0.5 means not at all, 1 that it gives the label away.
+
+    Values are rounded first, so that noise from computing them decides no pair.
+    """
+    rows = _prepared(spark, data_dir)
+    values = rows.select("is_high_risk", F.posexplode("features").alias("place", "value"))
+    names = F.array(*[F.lit(c) for c in features.FEATURE_COLUMNS])
+    aucs = metrics.roc_auc_by(values.withColumn("value", F.round("value", 6)), "place", score="value")
+    return aucs.select(names[F.col("place")].alias("feature"), F.col("roc_auc").alias("auc"),
+                       F.greatest("roc_auc", 1 - F.col("roc_auc")).alias("separation"))
+
+
 def _split(spark: SparkSession, data_dir: str, segmented=None) -> DataFrame:
     _, _, flags = segmented or _segmented(spark, data_dir)
     return sampling.stratified_split(flags.select("CustomerId", "is_high_risk"))

@@ -9,6 +9,7 @@ in every task before the shuffle and never lands whole in one task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +28,17 @@ SUMMARY_COLUMNS = ["TransactionCount", "TotalAmount", "AvgAmountRounded", "StdAm
 FEATURE_COLUMNS = SUMMARY_COLUMNS + RFM_COLUMNS
 
 
-def snapshot_literal(snapshot: str | _dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal for the snapshot date."""
+def snapshot_literal(snapshot: str | _dt.datetime | Column) -> Column:
+    """A ``timestamp_ntz`` literal for the snapshot date; a column of dates stays as it is."""
+    if isinstance(snapshot, Column):
+        return snapshot
     if isinstance(snapshot, _dt.datetime):
         snapshot = snapshot.strftime("%Y-%m-%d %H:%M:%S")
     return F.lit(snapshot).cast("timestamp_ntz")
 
 
-def customer_aggregates(tx: DataFrame, customer_col: str = "CustomerId") -> DataFrame:
-    """The raw per-customer aggregates every feature is derived from.
+def customer_aggregates(tx: DataFrame, customer_col: str = "CustomerId", also_by: Sequence[str] = ()) -> DataFrame:
+    """The raw aggregates every feature is derived from, per customer (and per value of ``also_by``).
 
     Rows with a NULL customer form no group; ids compare exactly.  NaN amounts
     count as missing; amounts are summed as exact cents.
@@ -44,12 +47,13 @@ def customer_aggregates(tx: DataFrame, customer_col: str = "CustomerId") -> Data
     return (
         tx.where(F.col(customer_col).isNotNull())
         .select(
+            *also_by,
             F.col(customer_col).alias("CustomerId"),
             amount.alias("_amt"),
             F.col("FraudResult").cast("int").alias("_fraud"),
             parse_timestamp(F.col("TransactionStartTime").cast("string")).alias("_t"),
         )
-        .groupBy("CustomerId")
+        .groupBy(*also_by, "CustomerId")
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum("_amt").alias("_amt_sum"),
@@ -72,7 +76,7 @@ def _mean_amount(total: Column, count: Column) -> Column:
     return F.when(count > 0, (total * 100).cast("bigint").cast("double") / (count * 100).cast("double"))
 
 
-def rfm_from_aggregates(agg: DataFrame, snapshot: str | _dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
+def rfm_from_aggregates(agg: DataFrame, snapshot: str | _dt.datetime | Column = DEFAULT_SNAPSHOT) -> DataFrame:
     """Project the aggregates to the nine RFM features (keeps the raw aggregates)."""
     recency = F.greatest(F.lit(0).cast("long"), F.timestamp_diff("DAY", F.col("_last_t"), snapshot_literal(snapshot)))
     monetary = F.coalesce(F.col("_amt_sum").cast("double"), F.lit(0.0))

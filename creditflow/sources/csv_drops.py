@@ -9,7 +9,7 @@ with Spark expressions, one output row per data line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,20 +66,43 @@ def file_lines(files: DataFrame) -> DataFrame:
     return out.where((F.col("line_no") > 0) & (F.col("line") != ""))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Map fields to columns by header name and type them; adds ``n_fields``/``n_header``."""
-    fields = split_fields(F.col("line"))
+def _typed_fields() -> list[Column]:
+    """The transaction columns of a line, from its fields ``_f`` and the names in ``header``."""
     cols = []
     for name, dtype in TRANSACTION_FIELDS:
         idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
         text = F.when(idx > 0, F.try_element_at(F.col("_f"), idx))
         cols.append(_typed(text, dtype).alias(name))
+    return cols
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Map fields to columns by header name and type them; adds ``n_fields``/``n_header``."""
     extra = [c for c in ("landed_at",) if c in lines.columns]
-    return (lines.withColumn("_f", fields)
-            .select("drop_id", F.col("line_no").cast("int"), *extra, *cols,
+    return (lines.withColumn("_f", split_fields(F.col("line")))
+            .select("drop_id", F.col("line_no").cast("int"), *extra, *_typed_fields(),
                     F.size("_f").alias("n_fields"), F.size("header").alias("n_header")))
 
 
 def read_transactions_csv(files: DataFrame) -> DataFrame:
     """Typed transaction rows, one per data line of every landed file."""
     return parse_lines(file_lines(files)).select(*[f.name for f in LINE_SCHEMA.fields])
+
+
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Typed transaction rows of a CSV file, or of all files in a folder, with each row's ``file_name``.
+
+    Every file is read by its own header. Files are read line by line, so a large one is
+    split over many tasks; the headers, one row a file, are joined to the lines.
+    """
+    # Row ids grow within a file's first block, whose first line is the header.
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id"),
+        F.regexp_replace("value", "\r$", "").alias("line"))
+    first = F.min(F.when(F.col("start") == 0, F.struct("id", "line")))
+    headers = lines.groupBy("file_path").agg(first.alias("first")).select(
+        "file_path", F.col("first.id").alias("header_id"),
+        split_fields(F.regexp_replace("first.line", "^\ufeff", "")).alias("header"))
+    rows = lines.join(headers, "file_path").where((F.col("id") != F.col("header_id")) & (F.col("line") != ""))
+    return rows.withColumn("_f", split_fields(F.col("line"))).select("file_name", *_typed_fields())
