@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.jobs import SNAPSHOT
-from creditflow.jobs.common import customer_table, materialize, rfm_table
+from creditflow.jobs.common import current_transactions, customer_table, materialize, rfm_table
 from creditflow.jobs.segments import _test_rows
 from creditflow.operators import cleaning, encoding, features, sampling
+from creditflow.operators.features import customer_features
 from creditflow.plans import training as T
+from creditflow.plans.credit_model import CreditModel, feature_importance
 from creditflow.plans.segmentation import fit_kmeans_segments
 from creditflow.session import new_table_dir, workspace_dir
+from creditflow.streaming.requests_stream import start_scoring
 
 SEED = 42
 
@@ -111,18 +115,20 @@ def run_training(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT, s
         results.append({"model_type": family, "params": T.params_text(points[best]), **m})
         models.append(model)
     folds.unpersist()
-    test.unpersist()
     winner = T.pick_best(results)
     for i, r in enumerate(results):
         r["is_best"] = i == winner
 
     run_id = uuid.uuid4().hex
     model_dir = new_table_dir(spark, "credit_model")
-    models[winner].save(f"{model_dir}/classifier")
+    CreditModel(models[winner], results[winner]["model_type"], snapshot, medians,
+                list(features.FEATURE_COLUMNS)).save(spark, model_dir)
     _save_segment_model(spark, segments, f"{model_dir}/segments")
-    bundle = [(snapshot, medians, list(features.FEATURE_COLUMNS), results[winner]["model_type"])]
-    spark.createDataFrame(bundle, "snapshot string, medians map<string,double>, feature_names array<string>, "
-                                  "model_type string").coalesce(1).write.parquet(f"{model_dir}/bundle")
+    test.select("CustomerId", "features", "is_high_risk").write.parquet(f"{model_dir}/test_rows")
+    test.unpersist()
+    saved = [(data_dir, model_dir)]
+    (spark.createDataFrame(saved, "data_dir string, model_dir string").withColumn("saved_at", F.current_timestamp())
+     .coalesce(1).write.mode("append").parquet(saved_models_path(spark)))
 
     log_rows = [(run_id, None, r["model_type"], {"model_type": r["model_type"], **r["params"]},
                  {k: float(r[k] or 0.0) for k in ("accuracy", "precision", "recall", "f1", "roc_auc")}, {})
@@ -146,6 +152,43 @@ def run_log_path(spark: SparkSession) -> str:
     return f"{workspace_dir(spark)}/creditflow/run_log"
 
 
+def saved_models_path(spark: SparkSession) -> str:
+    """The shared, append-only list of saved models."""
+    return f"{workspace_dir(spark)}/creditflow/saved_models"
+
+
+def load_best_model(spark: SparkSession, data_dir: str) -> tuple[CreditModel, str]:
+    """The newest model saved by a training run on these tables, and its folder; trains only if there is none."""
+    try:
+        saved = spark.read.parquet(saved_models_path(spark)).where(F.col("data_dir") == data_dir)
+        newest = saved.orderBy(F.desc("saved_at")).limit(1).collect()
+    except AnalysisException:  # no run has saved a model yet
+        newest = []
+    path = newest[0]["model_dir"] if newest else run_training(spark, data_dir)[2]
+    return CreditModel.load(spark, path), path
+
+
+def score_customers_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every customer with the saved best model."""
+    model, _ = load_best_model(spark, data_dir)
+    return model.score_customers(customer_features(current_transactions(spark, data_dir), model.snapshot))
+
+
+def score_requests_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every request through the saved best model and return the written results."""
+    model, _ = load_best_model(spark, data_dir)
+    root = new_table_dir(spark, "model_request_scores")
+    start_scoring(spark, f"{data_dir}/score_requests.parquet*", model.score_requests,
+                  f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def explain_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the saved best model relies on each feature, on the test customers of its run."""
+    model, path = load_best_model(spark, data_dir)
+    return feature_importance(model, spark.read.parquet(f"{path}/test_rows"))
+
+
 def train_credit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     frame, _, _ = run_training(spark, data_dir)
     return frame

@@ -89,7 +89,7 @@ def rfm_from_aggregates(agg: DataFrame, snapshot: str | _dt.datetime | Column =
         .withColumn("Monetary_log", log1p_keep("Monetary"))
         .withColumn("Frequency_log", log1p_keep(F.col("Frequency").cast("double")))
         .withColumn("Recency_log", log1p_keep(F.col("Recency").cast("double")))
-        .withColumn("AvgTransactionValue", F.col("Monetary") / F.col("Frequency").cast("double"))
+        .withColumn("AvgTransactionValue", F.try_divide(F.col("Monetary"), F.col("Frequency").cast("double")))
     )
 
 
@@ -98,7 +98,8 @@ def rfm_features(tx: DataFrame, snapshot: str | _dt.datetime = DEFAULT_SNAPSHOT)
     return rfm_from_aggregates(customer_aggregates(tx), snapshot).select("CustomerId", *RFM_COLUMNS)
 
 
-def _summary_columns() -> list[Column]:
+def summary_columns() -> list[Column]:
+    """The five summary features, from the aggregates of a customer."""
     return [
         F.col("_n").cast("long").alias("TransactionCount"),
         round2_half_even(F.coalesce(F.col("_amt_sum").cast("double"), F.lit(0.0))).alias("TotalAmount"),
@@ -110,7 +111,7 @@ def _summary_columns() -> list[Column]:
 
 def customer_summary(tx: DataFrame) -> DataFrame:
     """Count, total, mean and deviation of amount and fraud rate, rounded to 2 places."""
-    cols = _summary_columns()
+    cols = summary_columns()
     names = ["TransactionCount", "TotalAmount", "AvgAmount", "StdAmount", "FraudRate"]
     return customer_aggregates(tx).select(
         "CustomerId", *[c.alias(n) for c, n in zip(cols, names)]
@@ -125,7 +126,7 @@ def customer_features(tx: DataFrame, snapshot: str | _dt.datetime = DEFAULT_SNAP
     rows and key, so one aggregate serves both.
     """
     rfm = rfm_from_aggregates(customer_aggregates(tx), snapshot)
-    return rfm.select("CustomerId", *_summary_columns(), *RFM_COLUMNS)
+    return rfm.select("CustomerId", *summary_columns(), *RFM_COLUMNS)
 
 
 def attach_label(features: DataFrame, labels: DataFrame, key: str = "CustomerId",

@@ -8,29 +8,23 @@ no state.  That is what lets the same code run in batch and in a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.numeric import log1p_keep, sigmoid
+from creditflow.functions.numeric import CENTS, log1p_keep, nan_to_null, sigmoid
 from creditflow.functions.timestamps import parse_timestamp
-from creditflow.operators.features import snapshot_literal
+from creditflow.operators.features import RFM_COLUMNS, rfm_from_aggregates, snapshot_literal, summary_columns
 from creditflow.plans.scorecard import decision_columns, scorecard_margin
 from creditflow.sources.requests import item_fields, parse_body, request_customer, request_items
 
 RESULT_COLUMNS = ["request_id", "customer_id", "risk_probability", "credit_score", "risk_grade",
                   "approval_recommendation", "error"]
 
+_SUM = "decimal(28,2)"
 
-def score_requests(requests: DataFrame, weights: dict[str, float], snapshot: str,
-                   recency_median: float = 0.0, strict: bool = False) -> DataFrame:
-    """One result row per request row: the score, or the first error.
 
-    Errors: 'bad_request' (NULL or invalid body, no string customer_id or no
-    list), 'empty' (empty list), 'bad_transaction' (an element without a
-    TransactionId or a numeric Amount, or with an invalid time; in strict
-    mode also a non-positive amount).  Features: Frequency = elements,
-    Recency = whole days from the latest time to the snapshot, floored at 0.
-    """
+def checked_requests(requests: DataFrame, strict: bool = False) -> DataFrame:
+    """(request_id, customer_id, _items, error): the parsed requests, each with its first error or NULL."""
     v = parse_body(F.col("body"))
     parsed = requests.select("request_id", request_customer(v).alias("customer_id"),
                              request_items(v).alias("_items"))
@@ -47,9 +41,56 @@ def score_requests(requests: DataFrame, weights: dict[str, float], snapshot: str
     error = (F.when(F.col("customer_id").isNull() | items.isNull(), "bad_request")
              .when(F.size(items) == 0, "empty")
              .when(F.exists(items, bad_item), "bad_transaction"))
+    return parsed.withColumn("error", error)
+
+
+def request_features(requests: DataFrame, snapshot: str) -> DataFrame:
+    """All customer features of each request's own list, with request_id, customer_id and error.
+
+    The aggregates of a customer table come from array functions here, so that a stream
+    needs no grouping.
+    """
+    checked = checked_requests(requests).withColumn("_rows", F.transform("_items", lambda e: F.struct(
+        nan_to_null(item_fields(e)["Amount"]).cast(CENTS).alias("amount"), item_fields(e)["FraudResult"].alias("fraud"),
+        parse_timestamp(item_fields(e)["TransactionStartTime"]).alias("time"))))
+    amounts = F.filter(F.col("_rows.amount"), lambda a: a.isNotNull())
+    total = F.aggregate(amounts, F.lit(0).cast(_SUM), lambda s, a: (s + a).cast(_SUM))
+    aggregates = checked.select(
+        "request_id", "customer_id", "error", F.size("_rows").alias("_n"), total.alias("_amt_sum"),
+        F.size(amounts).alias("_amt_n"), _sample_deviation(amounts).alias("_amt_std"),
+        F.aggregate("_rows.fraud", F.lit(0).cast("long"), lambda s, f: s + f).alias("_fraud_sum"),
+        F.size("_rows").alias("_fraud_n"), F.array_max("_rows.time").alias("_last_t"))
+    return rfm_from_aggregates(aggregates, snapshot).select(
+        "request_id", "customer_id", "error", *summary_columns(), *RFM_COLUMNS)
+
+
+def _sample_deviation(values: Column) -> Column:
+    """Sample standard deviation of an array in one pass, from a running mean and squared distance; NULL below 2 values."""
+    zero = F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("squares"))
+
+    def add(s: Column, value: Column) -> Column:
+        x, n = value.cast("double"), s["n"] + 1.0
+        mean = s["mean"] + (x - s["mean"]) / n
+        return F.struct(n.alias("n"), mean.alias("mean"), (s["squares"] + (x - s["mean"]) * (x - mean)).alias("squares"))
+
+    return F.aggregate(values, zero, add, lambda s: F.when(s["n"] > 1, F.sqrt(s["squares"] / (s["n"] - 1.0))))
+
+
+def score_requests(requests: DataFrame, weights: dict[str, float], snapshot: str,
+                   recency_median: float = 0.0, strict: bool = False) -> DataFrame:
+    """One result row per request row: the score, or the first error.
+
+    Errors: 'bad_request' (NULL or invalid body, no string customer_id or no
+    list), 'empty' (empty list), 'bad_transaction' (an element without a
+    TransactionId or a numeric Amount, or with an invalid time; in strict
+    mode also a non-positive amount).  Features: Frequency = elements,
+    Recency = whole days from the latest time to the snapshot, floored at 0.
+    """
+    checked = checked_requests(requests, strict)
+    items = F.col("_items")
     last_t = F.array_max(F.transform(items, lambda e: parse_timestamp(item_fields(e)["TransactionStartTime"])))
     recency = F.greatest(F.lit(0).cast("long"), F.timestamp_diff("DAY", last_t, snapshot_literal(snapshot)))
-    feats = parsed.withColumn("error", error).withColumn(
+    feats = checked.withColumn(
         "Frequency_log", log1p_keep(F.size(items).cast("double"))).withColumn(
         "Recency_log", log1p_keep(recency.cast("double")))
     rec = F.col("Recency_log")
