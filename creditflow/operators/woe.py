@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 IV_BANDS = [(0.02, "Not useful"), (0.1, "Weak"), (0.3, "Medium"), (0.5, "Strong")]
 IV_TOP_BAND = "Suspicious"
 
-# Above this many mapping rows the encoder joins by shuffle instead of broadcasting.
-BROADCAST_ROWS = 1_000_000
-
 
 def woe_fit(df: DataFrame, features: list[str], target: str, min_samples: int = 5) -> DataFrame:
     """Fit the WoE table of each text feature against a 0/1 target (0 good, 1 bad).
@@ -87,17 +84,14 @@ def woe_transform(df: DataFrame, mapping: DataFrame, features: list[str], suffix
     """Replace each fitted feature by its WoE; unseen values get 0.
 
     A NULL value takes the fitted missing category's WoE (NULL-safe match).
-    Features absent from the input are skipped.  The mapping is broadcast
-    only when its row count is checked to be under ``BROADCAST_ROWS``.
+    Features absent from the input are skipped.  Spark broadcasts the mapping
+    if its measured size allows.
     """
     present = [c for c in features if c in df.columns]
-    n_rows = mapping.where(F.col("feature").isin(present)).count() if present else 0
     out = df
     for c in present:
         m = mapping.where(F.col("feature") == c).select(
             F.col("category").alias(f"_cat_{c}"), F.col("woe").alias(f"_woe_{c}"))
-        if n_rows <= BROADCAST_ROWS:
-            m = F.broadcast(m)
         out = out.join(m, out[c].eqNullSafe(m[f"_cat_{c}"]), "left")
         out = out.withColumn(c + suffix, F.coalesce(F.col(f"_woe_{c}"), F.lit(0.0))).drop(f"_cat_{c}", f"_woe_{c}")
         if drop_original:

@@ -85,17 +85,15 @@ class LineLedger:
     def lines(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/lines")
 
-    def ingest(self, files: DataFrame) -> int:
-        """Validate and append new files; returns the number of files appended."""
+    def ingest(self, files: DataFrame) -> None:
+        """Validate the files that are not yet in the ledger and append their lines."""
         import uuid
 
         new = files
         if self._has_lines():
             seen = self.lines().select("drop_id").distinct()
             new = files.join(seen, "drop_id", "left_anti")
-        lines = validated_lines(new)
-        lines.write.parquet(f"{self.root}/lines/run={uuid.uuid4().hex}")
-        return new.count()
+        validated_lines(new).write.parquet(f"{self.root}/lines/run={uuid.uuid4().hex}")
 
     def table(self) -> DataFrame:
         return current_table(self.lines())
@@ -104,10 +102,6 @@ class LineLedger:
         return quarantine(self.lines())
 
 
-# Above this many source ids the merge joins by shuffle instead of broadcasting them.
-BROADCAST_IDS = 5_000_000
-
-
 def merge_transactions(target: DataFrame, source: DataFrame) -> DataFrame:
     """Upsert ``source`` into ``target`` by TransactionId.
 
@@ -115,20 +109,8 @@ def merge_transactions(target: DataFrame, source: DataFrame) -> DataFrame:
     target row of its id only when its version is strictly later; new ids
     are inserted; unmatched target rows stay.  Merging the same source again
     changes nothing, since its rows are then no longer strictly later.
-
-    Only target rows whose id occurs in the source take part in the
-    resolution shuffle; the rest pass through a semi/anti join against the
-    source ids, which are broadcast when their count is under
-    ``BROADCAST_IDS``, so the large target is never shuffled.
+    Each side is read once, and one shuffle by id finds every winner.
     """
     cols = target.columns
-    ids = source.select("TransactionId").distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    untouched = target.join(ids, "TransactionId", "left_anti").select(*cols)
-    touched = target.join(ids, "TransactionId", "left_semi").select(*cols)
-    both = (touched.withColumn("_side", F.lit(0))
-            .unionByName(source.select(*cols).withColumn("_side", F.lit(1))))
-    resolved = latest_versions(both, "TransactionId",
-                               [F.col("version_at").desc(), F.col("_side").asc()]).select(*cols)
-    return untouched.unionByName(resolved)
+    both = target.withColumn("_side", F.lit(0)).unionByName(source.select(*cols).withColumn("_side", F.lit(1)))
+    return latest_versions(both, "TransactionId", [F.col("version_at").desc(), F.col("_side").asc()]).select(*cols)
