@@ -30,13 +30,15 @@ def url_host(url: Column) -> Column:
 
 
 def drop_site_boilerplate(pages: DataFrame, host: Column, lines: Column, id_col: str = "page_id",
-                          ratio: float = 0.2, min_pages: int = 3) -> DataFrame:
+                          ratio: float = 0.005, min_pages: int = 3) -> DataFrame:
     """Drop the lines that too many pages of the same site have.
 
     A line is boilerplate where the number of the site's pages that contain it,
     divided by the site's number of pages, exceeds ``ratio``, and at least
-    ``min_pages`` pages contain it.  Returns one row per page: the id, ``host``,
-    ``text`` (kept lines in order), ``n_lines`` and ``n_dropped``.
+    ``min_pages`` pages contain it.  Sites rotate their footers and ads, so that each
+    stands on a few pages in a hundred only; the default ratio is below that, and
+    on sites of less than 600 pages ``min_pages`` alone decides.  Returns one row per
+    page: the id, ``host``, ``text`` (kept lines in order), ``n_lines`` and ``n_dropped``.
 
     A line counts once for each page, however often it is repeated there, and
     every repeat is dropped.  Pages without a host form one site of their own.  A
@@ -53,8 +55,10 @@ def drop_site_boilerplate(pages: DataFrame, host: Column, lines: Column, id_col:
                    .where(F.col("with_line") >= min_pages)
                    .join(totals, "host").where(F.col("with_line") > ratio * F.col("pages"))
                    .groupBy("host").agg(F.collect_list("mark").alias("marks")), "site_boilerplate")
-    kept = F.when(F.col("marks").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda x: ~F.array_contains("marks", F.xxhash64(x))))
-    return (page.join(boilerplate, "host", "left")
+    # The intersection hashes the site's list once a page, instead of searching it for every line.
+    found = F.array_intersect(F.transform("lines", lambda x: F.xxhash64(x)), F.col("marks"))
+    kept = F.when(F.col("found").isNull(), F.col("lines")).otherwise(
+        F.filter("lines", lambda x: ~F.array_contains("found", F.xxhash64(x))))
+    return (page.join(boilerplate, "host", "left").withColumn("found", found)
             .select(F.col("id").alias(id_col), "host", F.array_join(kept, "\n").alias("text"),
                     F.size("lines").alias("n_lines"), (F.size("lines") - F.size(kept)).alias("n_dropped")))

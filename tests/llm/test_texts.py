@@ -130,6 +130,18 @@ def test_site_boilerplate(spark):
     assert found[10].text == "menu" and found[11].text == ""
 
 
+def test_rotating_footers_are_boilerplate(spark):
+    # Made-up sites: each of 40 footers stands on 2.5 % of the large site's pages, an ad on 10 %.
+    rows = [(n, "http://big.org/x", f"<p>own {n}</p>" + "<p>buy now</p>" * (n % 10 == 0) + f"<footer>&copy; {n % 40}</footer>")
+            for n in range(400)]
+    rows += [(n, "http://small.org/x", f"<p>own {n}</p><p>shared {n % 2}</p>") for n in range(400, 404)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in line_dedup.drop_site_boilerplate(
+        pages, line_dedup.url_host(F.col("url")), line_dedup.html_lines(F.col("html"))).collect()}
+    assert all(found[n] == f"own {n}" for n in range(400))
+    assert all(found[n] == f"own {n}\nshared {n % 2}" for n in range(400, 404))
+
+
 def test_mixture_shares_and_shortage(spark):
     rows = [(n, "ten words " * 5, "big" if n < 80 else "small", "en" if n % 2 else None, 9) for n in range(100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, epochs int")
