@@ -24,11 +24,13 @@ URL_RULES = [
 
 #: The one large source is a web crawl; all others are curated.
 CRAWL_SOURCE = "src0"
+#: Weights of the languages; all others and texts without a language share that of ``OTHER_LANGUAGES``.
+OTHER_LANGUAGES = "other"
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, OTHER_LANGUAGES: 0.02}
 #: Target weights in the tree domain / language / source. Sources share their language's part equally.
 MIX_WEIGHTS = {
     "crawl": 0.4, "curated": 0.6,
-    **{f"{domain}/{lang}": weight for domain in ("crawl", "curated")
-       for lang, weight in (("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15))},
+    **{f"{domain}/{lang}": weight for domain in ("crawl", "curated") for lang, weight in LANGUAGE_WEIGHTS.items()},
 }
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
@@ -47,7 +49,8 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_to_weights(docs: DataFrame) -> DataFrame:
     """Documents repeated or cut to the weights of ``MIX_WEIGHTS``, as many tokens as before."""
     domain = F.when(F.col("source") == CRAWL_SOURCE, "crawl").otherwise("curated")
-    return mixture.mix_sources(docs, [domain, F.col("lang"), F.col("source")], MIX_WEIGHTS, seed=17)
+    lang = F.when(F.col("lang").isin(*LANGUAGE_WEIGHTS), F.col("lang")).otherwise(OTHER_LANGUAGES)
+    return mixture.mix_sources(docs, [domain, lang, F.col("source")], MIX_WEIGHTS, seed=17)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

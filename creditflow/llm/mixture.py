@@ -48,8 +48,8 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     """Give each leaf its token budget: ``levels..., tokens, share``.
 
     ``leaves`` has one row per path of ``levels`` with its ``tokens``.  ``weights`` maps
-    paths such as ``"web/en"`` to weights; other nodes weigh 1, and a node of weight
-    0 gets nothing.
+    paths such as ``"web/en"`` to weights; other nodes weigh 1, also beside siblings with
+    small weights, and a node of weight 0 gets nothing.
     """
     table = F.create_map(*[F.lit(x) for path, w in weights.items() for x in (path, float(w))]) if weights else None
     tree = leaves.withColumn("given", F.lit(float(budget)))

@@ -153,6 +153,16 @@ def test_mixture_shares_and_shortage(spark):
     assert mixture.mix_sources(docs.limit(0), [F.col("source")], {}).count() == 0
 
 
+def test_unlisted_languages_leave_room_for_the_listed(spark):
+    langs = ["en"] * 11 + ["de", "fr", "es"] * 3 + [None, None, "it", "pt"]
+    rows = [(n, "ten words " * 5, langs[n % 24], "src1") for n in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    used = {r.lang: r["count"] for r in jobs.mix_to_weights(docs).groupBy("lang").count().collect()}
+    listed = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+    assert all(abs(used.pop(lang) / 2400 - weight / 1.02) < 0.002 for lang, weight in listed.items())
+    assert set(used) == {None, "it", "pt"} and abs(sum(used.values()) / 2400 - 0.02 / 1.02) < 0.002
+
+
 def test_urls_by_rule_and_by_links(spark):
     link = '<a href="http://bad.net/x">'
     rows = [(1, "http://Bad.net/a", ""), (2, "http://spam.com/a", link), (3, "https://www.good.org/fr/1?q", '<a href=//fine.com>'),
