@@ -53,26 +53,26 @@ def link_hosts(html: Column) -> Column:
     return F.transform(found, lambda h: F.translate(h, _UPPER, _LOWER))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20,
-           tolerance: float = 1e-6) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank: ``host, score`` for all hosts that the seeds reach.
 
     ``edges`` has ``source, target, weight``, the weights of a source adding up to 1;
     each host of ``seeds`` gives out a mass of 1, so that scores of different seed sets can be compared.
-    Stops when the part of the mass that still moves is below ``tolerance``.  Each round is
-    written out, so a lost executor never repeats more than one.
+    Stops when no score changes by more than ``tolerance`` of itself.  A host that is reached for the
+    first time changes by all of its score, so the rounds go on as far as links lead.  Each round
+    is written out, so a lost executor never repeats more than one.
     """
     restart = seeds.select("host", F.lit(1 - damping).alias("gain"))
     scores, change = seeds.select("host", F.lit(1.0).alias("score")), 1.0
-    while change > tolerance and rounds:
+    while change > tolerance:
         flow = (scores.join(edges, scores.host == edges.source)
                 .select(F.col("target").alias("host"), (F.lit(damping) * F.col("score") * F.col("weight")).alias("gain")))
         moved = (flow.unionByName(restart).select("host", "gain", F.lit(0.0).alias("old"))
                  .unionByName(scores.select("host", F.lit(0.0).alias("gain"), F.col("score").alias("old")))
                  .groupBy("host").agg(F.sum("gain").alias("score"), F.sum("old").alias("old")))
         moved = materialize(moved)
-        change = moved.agg(F.try_divide(F.sum(F.abs(F.col("score") - F.col("old"))), F.sum("old"))).first()[0] or 0.0
-        scores, rounds = moved.select("host", "score"), rounds - 1
+        change = moved.agg(F.max(F.try_divide(F.abs(F.col("score") - F.col("old")), F.col("score")))).first()[0] or 0.0
+        scores = moved.select("host", "score")
     return scores
 
 

@@ -174,6 +174,20 @@ def test_urls_by_rule_and_by_links(spark):
                      5: ("", "", None, "allow"), 6: ("example.net", "/en/1", "example.net/en/", "allow"), 7: ("", "", None, "allow")}
 
 
+def test_distrust_spreads_over_long_chains(spark):
+    rows = [(0, "http://bad.net/", "")] + [
+        (n, f"http://h{n}.com/", f'<a href="http://{f"h{n - 1}.com" if n > 1 else "bad.net"}/">') for n in range(1, 26)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.verdict for r in url_filter.filter_urls(pages, jobs.URL_RULES).collect()} == {"block"}
+
+
+def test_trust_converges_on_a_loop(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "source string, target string, weight double")
+    found = url_filter.spread(edges, spark.createDataFrame([("a",)], "host string"), tolerance=1e-3).collect()
+    scores = {r.host: r.score * (1 + 0.85) for r in found}
+    assert abs(scores["a"] - 1) < 2e-3 and abs(scores["b"] - 0.85) < 2e-3
+
+
 def test_phrase_fingerprints(spark, docs):
     assert phrases.phrase_ends("abababa") == [1, 2, 4, 7]  # a, b, ab, aba
     ab_first, ab_later = phrases.phrase_hashes("abab")[2], phrases.phrase_hashes("xyabab")[4]
