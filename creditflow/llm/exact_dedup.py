@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.storage import materialize
+from creditflow.llm.storage import materialize, with_row_key
 
 #: ASCII white space, which does not count when texts are compared.
 IGNORED = " \t\n\x0b\f\r"
@@ -190,6 +190,10 @@ def _arrow_type(spark_type) -> pa.DataType:
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stand for their text, with all their columns."""
-    dropped = find_exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """One row of each text, with all its columns: the longest, then the one with the smallest id.
+
+    Rows are told apart even if they share an id or have none.
+    """
+    rows, key = with_row_key(docs, id_col, text_col)
+    dropped = find_exact_duplicates(rows, key, text_col).where("not kept").select(F.col("doc_id").alias(key))
+    return rows.join(dropped, key, "left_anti").select(docs.columns)

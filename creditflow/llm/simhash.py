@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.components import connected_components
-from creditflow.llm.storage import materialize
+from creditflow.llm.storage import materialize, with_row_key
 
 BITS, HALF = 64, 32
 SEED = 42
@@ -214,7 +214,11 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 3, distance: int = 3) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id, with all its columns."""
-    groups = find_near_duplicates(docs, id_col, text_col, shingle, distance)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, the one with the smallest id, with all its columns.
+
+    Rows are told apart even if they share an id or have none.
+    """
+    rows, key = with_row_key(docs, id_col, text_col)
+    groups = find_near_duplicates(rows, key, text_col, shingle, distance)
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(key))
+    return rows.join(dropped, key, "left_anti").select(docs.columns)

@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditflow.session import new_table_dir, workspace_dir
 from creditflow.sources import tables
@@ -38,3 +39,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_table_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def with_row_key(df: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    """Add a column that tells all rows apart and sorts them like their ids, null ids last; also return its name.
+
+    It is the id itself where ids are unique and not null.  Otherwise the rows are numbered and
+    written out, so that each keeps its number however often the table is read.
+    """
+    key = "key" + "_" * max(map(len, df.columns))  # longer than every other name
+    repeated = df.groupBy(F.col(id_col).alias("id")).agg(F.count("*").alias("rows")).where("id is null or rows > 1")
+    if repeated.isEmpty():
+        return df.withColumn(key, F.col(id_col)), key
+    # Sorting by text as well spreads rows that share an id over the tasks.
+    ordered = df.orderBy(F.col(id_col).asc_nulls_last(), F.xxhash64(text_col))
+    return written(ordered.withColumn(key, F.monotonically_increasing_id()), "keyed_rows"), key

@@ -86,6 +86,16 @@ def test_trie_join_finds_all_close_fingerprints(spark):
     assert all(group[signed[a]] == group[signed[b]] for a, b in close)
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
+    random = np.random.default_rng(8)
+    a, b, c, d = (" ".join(random.choice(WORDS, 60)) for _ in range(4))
+    # Made-up rows: id 2 on a copy and on a text of its own, a row repeated in full, copies without an id.
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a)]
+    left = drop(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, d)], key=str)
+
+
 def test_encoding_matches_the_tokenizer(docs, texts):
     from tokenizers import Tokenizer
 
