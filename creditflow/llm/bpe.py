@@ -10,62 +10,72 @@ from __future__ import annotations
 
 import os
 import uuid
-from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.lexicon import Lexicon, compile_lexicon
-from creditflow.llm.pieces import PieceEncoder, byte_letters, library_ids, load_tokenizer, special_texts, split_pieces
+from creditflow.llm.pieces import LONGEST_KEPT, PieceEncoder, rank_merger, special_texts, split_pieces, token_bytes
 from creditflow.llm.storage import materialize
 
 #: Words in the lexicon.  They cover most of a text; the rest is merged.
 LEXICON_WORDS = 50_000
-#: Characters of a word in the lexicon; longer ones are merged.
-LONGEST_WORD = 64
+#: Characters of text whose words are counted together, which bounds the counter's size.
+_COUNTED_AT_ONCE = 32_000_000
 
 
 def _counts(tokenizer: str, kept: int = 300_000):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        special, seen = special_texts(tokenizer), Counter()
+        special, seen, size = special_texts(tokenizer), Counter(), 0
 
         def flush() -> pa.RecordBatch:
-            rows = [(word, n) for word, n in seen.items() if len(word) <= LONGEST_WORD]
-            batch = pa.record_batch([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())],
-                                    ["word", "n"])
+            rows = [(word, n) for word, n in seen.items() if len(word) <= LONGEST_KEPT]
             seen.clear()
-            return batch
+            return pa.record_batch([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())],
+                                   ["word", "n"])
 
         for batch in batches:
             for text in batch.column("text"):
-                seen.update(split_pieces(text.as_py() or "", special))
-                if len(seen) > kept:
+                text = text.as_py() or ""
+                seen.update(split_pieces(text, special))
+                size += len(text)
+                if len(seen) > kept or size > _COUNTED_AT_ONCE:
                     yield flush()
+                    size = 0
         yield flush()
 
     return count
 
 
 def frequent_words(docs: DataFrame, tokenizer: str, text_col: str = "text", words: int = LEXICON_WORDS) -> list[str]:
-    """The ``words`` most frequent words of all texts, with the space before them."""
-    counted = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(_counts(tokenizer), "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
-    # Written first, so that the partitions' candidates meet in a shuffle and not at the driver.
-    return [row.word for row in materialize(top.select("word")).collect()]
+    """The most frequent words of all texts, with the space before them: at most ``words``, each seen twice or more.
+
+    The words are never ranked: how many words there are of each rounded count tells
+    which counts fit, and only the words with these reach the driver.
+    """
+    counted = (docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(_counts(tokenizer), "word string, n long")
+               .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    counted = materialize(counted.select("word", F.floor(F.log2("n") * 64).cast("int").alias("size")))
+    total, least = 0, None
+    for row in sorted(counted.groupBy("size").count().collect(), reverse=True):
+        total += row["count"]
+        if total > words:
+            break
+        least = row["size"]
+    return [] if least is None else [row.word for row in counted.where(F.col("size") >= least).collect()]
 
 
 def ship_lexicon(docs: DataFrame, tokenizer: str, words: list[str]) -> str:
     """Compile a lexicon and give it to every executor; returns the name of its file."""
-    ids = library_ids(tokenizer)(words)
-    content = compile_lexicon({w.encode(): np.frombuffer(i, "<u4") for w, i in zip(words, ids)})
+    merge = rank_merger(tokenizer)
+    content = compile_lexicon({w.encode(): np.frombuffer(merge(w), "<u4") for w in words})
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     folder = os.path.join(SparkFiles.getRootDirectory(), "compiled")  # Spark clears it with the application
     os.makedirs(folder, exist_ok=True)
@@ -74,42 +84,16 @@ def ship_lexicon(docs: DataFrame, tokenizer: str, words: list[str]) -> str:
     return name
 
 
-@lru_cache(maxsize=2)
-def token_bytes(path: str) -> list[bytes]:
-    """The bytes of every token, by its id."""
-    tokenizer, byte_of = load_tokenizer(path), {letter: byte for byte, letter in byte_letters().items()}
-    table = [b""] * tokenizer.get_vocab_size(with_added_tokens=True)
-    for token, number in tokenizer.get_vocab(with_added_tokens=True).items():
-        table[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-    return table
-
-
-#: How byte-level BPE tokenizers of this kind split text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def rank_merger(tokenizer: str) -> Callable[[str], list[int]]:
-    """Merge the bytes of a piece by the ranks of the tokenizer's vocabulary."""
-    added = set(load_tokenizer(tokenizer).get_added_tokens_decoder())
-    ranks = {token: number for number, token in enumerate(token_bytes(tokenizer)) if number not in added}
-    return tiktoken.Encoding("merges", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-
 @lru_cache(maxsize=2)
 def _encoder(tokenizer: str, lexicon_file: str) -> PieceEncoder:
     """Look pieces up in the lexicon and merge the rest; a Python worker keeps this over its tasks."""
-    lexicon, merge, special = Lexicon.open(SparkFiles.get(lexicon_file)), rank_merger(tokenizer), special_texts(tokenizer)
-
-    def merged(piece: str) -> bytes:
-        if any(s in piece for s in special):
-            return library_ids(tokenizer)([piece])[0]
-        return array("I", merge(piece)).tobytes()
+    lexicon, merge = Lexicon.open(SparkFiles.get(lexicon_file)), rank_merger(tokenizer)
 
     def encode_new(pieces: list[str]) -> list[bytes]:
         ranks = lexicon.ranks([p.encode() for p in pieces]).tolist()
-        return [lexicon.ids(rank) if rank >= 0 else merged(p) for p, rank in zip(pieces, ranks)]
+        return [lexicon.ids(rank) if rank >= 0 else merge(p) for p, rank in zip(pieces, ranks)]
 
-    return PieceEncoder(encode_new, special, kept=400_000)
+    return PieceEncoder(encode_new, special_texts(tokenizer))
 
 
 def _encode(tokenizer: str, lexicon_file: str):

@@ -10,6 +10,7 @@ A file is a Parquet file with one row for each block, which any Parquet reader c
 ==============  ==================================================================
 ``shard``       number of the file's range of documents; ranges ascend
 ``block``       number of the block in its shard
+``first``       ids of the shard before the block
 ``n_ids``       ids in the block
 ``planes``      four compressed planes, lowest byte first
 ``documents``   index of the documents with ids in the block: id, where its ids begin in the
@@ -28,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditflow.llm.pieces import library_encoder
+from creditflow.llm.pieces import rank_merger
 
 BLOCK_IDS = 1 << 16
 _WIDTH = 4
@@ -52,7 +53,7 @@ def _writer(tokenizer: str, end_id: int, block_ids: int, doc_type: pa.DataType):
     index = pa.list_(pa.struct([("doc_id", doc_type), ("begin", pa.int64()), ("n_tokens", pa.int64())]))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = library_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = rank_merger(tokenizer), np.array([end_id], "<u4").tobytes()
         shard, block, written = TaskContext.get().partitionId(), 0, 0
         held, size, documents = [], 0, []  # ids of whole documents that aren't written yet
 
@@ -60,16 +61,18 @@ def _writer(tokenizer: str, end_id: int, block_ids: int, doc_type: pa.DataType):
             nonlocal held, size, documents, block, written
             whole = b"".join(held)
             ids, stop = np.frombuffer(whole[: 4 * n], "<u4"), written + n
-            row = {"shard": shard, "block": block, "n_ids": n, "planes": pack_block(ids),
+            row = {"shard": shard, "block": block, "first": written, "n_ids": n, "planes": pack_block(ids),
                    "documents": [d for d in documents if d["begin"] < stop]}
             held, size, block, written = [whole[4 * n:]], size - n, block + 1, stop
             documents = [d for d in documents if d["begin"] + d["n_tokens"] > stop]
             return pa.record_batch([pa.array([row["shard"]], pa.int32()), pa.array([row["block"]], pa.int32()),
-                                    pa.array([row["n_ids"]], pa.int32()), pa.array([row["planes"]], pa.list_(pa.binary())),
+                                    pa.array([row["first"]], pa.int64()), pa.array([row["n_ids"]], pa.int32()),
+                                    pa.array([row["planes"]], pa.list_(pa.binary())),
                                     pa.array([row["documents"]], index)], list(row))
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(t.as_py() or "" for t in batch.column("text"))):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = encode(text.as_py() or "")
                 n = len(ids) // 4 + 1
                 documents.append({"doc_id": doc_id, "begin": written + size, "n_tokens": n})
                 held += [ids, end]
@@ -96,7 +99,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(_writer(tokenizer, end_id, block_ids, to_arrow_type(kind)),
-                 "shard int, block int, n_ids int, planes array<binary>, "
+                 "shard int, block int, first long, n_ids int, planes array<binary>, "
                  f"documents array<struct<doc_id: {kind.simpleString()}, begin: long, n_tokens: long>>")
      .write.option("compression", "none").parquet(path))
 
@@ -118,20 +121,19 @@ def _reader(doc_type: pa.DataType):
     return read
 
 
-def read_token_files(spark: SparkSession, path: str, block_ids: int = BLOCK_IDS) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of the files at ``path``: ``doc_id, start, n_tokens, ids``.
 
     ``start`` counts the ids of all documents before it.  ``ids`` are little-endian unsigned 32-bit
     integers.  Blocks are read alone, in any order; only the documents that
-    run over the end of a block are put together in a shuffle.  ``block_ids`` is the size the files were written with.
+    run over the end of a block are put together in a shuffle.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
     blocks = spark.read.parquet(path)
     kind = blocks.schema["documents"].dataType.elementType["doc_id"].dataType
-    parts = (blocks.withColumn("first", F.col("block").cast("long") * block_ids)
-             .mapInArrow(_reader(to_arrow_type(kind)), f"shard int, block int, doc_id {kind.simpleString()}, "
-                         "begin long, n_tokens long, ids binary"))
+    parts = blocks.mapInArrow(_reader(to_arrow_type(kind)), f"shard int, block int, doc_id {kind.simpleString()}, "
+                                                            "begin long, n_tokens long, ids binary")
     whole = F.octet_length("ids") == 4 * F.col("n_tokens")
     joined = (parts.where(~whole).groupBy("shard", "begin", "doc_id", "n_tokens")
               .agg(F.array_sort(F.collect_list(F.struct("block", "ids"))).alias("parts"))

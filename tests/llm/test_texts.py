@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from creditflow.llm import bpe, exact_dedup, jobs, line_dedup, mixture, phrases, quality, sharding, simhash, token_files, url_filter
+from creditflow.llm import bpe, exact_dedup, jobs, line_dedup, mixture, phrases, pieces, quality, sharding, simhash, token_files, url_filter
 from creditflow.llm.lexicon import Lexicon, compile_lexicon
 
 WORDS = "the of and to in is that for it as with was on are by this be at from or".split()
@@ -106,6 +106,14 @@ def test_encoding_matches_the_tokenizer(docs, texts):
     assert {r.doc_id: (r.ids, r.text) for r in found} == {i: (ids[i], texts[i] or "") for i in texts}
 
 
+def test_long_texts_without_spaces_take_no_lasting_memory():
+    encoder = pieces.PieceEncoder(lambda new: [p.encode() for p in new], kept_bytes=100_000)
+    made = ["中" * 3000 + str(n) for n in range(500)] + [f"w{n} " * 3 for n in range(2000)]  # made-up texts
+    for text, ids in zip(made, encoder(made)):
+        assert ids == text.encode()
+        assert encoder.kept_bytes <= 100_000 and all(len(p) <= pieces.LONGEST_KEPT for p in encoder._known)
+
+
 def test_lexicon_has_exactly_its_words():
     entries = {w.encode(): [n, n + 1][: 1 + n % 2] for n, w in enumerate([*WORDS, "these", "those", "thesis"])}
     lexicon = Lexicon(compile_lexicon(entries))
@@ -121,7 +129,7 @@ def test_token_files_round_trip(spark, docs, texts, scratch):
 
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file())
     token_files.write_token_files(docs, f"{scratch}/ids", jobs.tokenizer_file(), block_ids=64)
-    found = {r.doc_id: r for r in token_files.read_token_files(spark, f"{scratch}/ids", block_ids=64).collect()}
+    found = {r.doc_id: r for r in token_files.read_token_files(spark, f"{scratch}/ids").collect()}
     start = 0
     for i, text in texts.items():
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
