@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import bpe, exact_dedup, line_dedup, mixture, quality, sharding, simhash, token_files, url_filter
+from creditflow.llm import bpe, collocations, exact_dedup, line_dedup, manifest, mixture, quality, sharding, simhash, token_counts, token_files, url_filter
 from creditflow.llm.storage import read_table
 from creditflow.session import new_table_dir
 
@@ -36,8 +36,12 @@ MIX_WEIGHTS = {
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+#: Tokens that a model can read at once.
+CONTEXT_TOKENS = 2048
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +120,31 @@ def place_on_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id")
     return sharding.assign_shards(docs, "doc_id", SHARDS)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a model to read at once."""
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most telling phrases of each language."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the dataset, tried on altered documents, too.
+
+    Every seventh document, by its id's checksum, pretends to have one more character; its proof must then fail.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    digest = lambda n_chars: manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"),
+                         F.when(altered, digest(F.col("n_chars") + 1)).alias("altered_leaf"))
+    proofs = manifest.prove_rows(leaves, "lang", "doc_id")
+    folded = manifest.fold_proof(F.coalesce("altered_leaf", "leaf"), F.col("steps"))
+    return (proofs.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
+                          folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))

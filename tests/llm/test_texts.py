@@ -1,7 +1,6 @@
 """Text operators against brute-force versions, on small made-up texts."""
 
 import hashlib
-import os
 import re
 
 import numpy as np
@@ -15,12 +14,6 @@ from creditflow.llm.lexicon import Lexicon, compile_lexicon
 WORDS = "the of and to in is that for it as with was on are by this be at from or".split()
 
 
-@pytest.fixture(scope="module")
-def spark(spark):
-    spark.sparkContext.environment["PYTHONPATH"] = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    return spark
-
-
 @pytest.fixture(scope="module")
 def texts():
     """Made-up texts with copies, other white space, near copies, odd characters, null and empty ones."""
