@@ -3,17 +3,16 @@
 Frequent phrases are mined in Toivonen's way.  A sample of the texts proposes words and pairs of
 words, with a lower bar than the one for all texts.  One pass over all texts then counts
 
-- every word,
-- every pair of proposed words, and
-- every longer phrase whose pairs are all proposed,
+- exactly, the proposed words, the proposed pairs and all longer phrases whose pairs are proposed;
+- their negative border: words that weren't proposed, and pairs that weren't although both words were.
 
-which are the proposed phrases together with their negative border: the phrases that the sample didn't propose
-although it did propose their parts.  Every phrase that is frequent is made of frequent pairs and words, so
-nothing can be missing unless a word or pair of the border turns out to be frequent.  In that case it is proposed
-too, and a further pass counts the phrases that only now qualify, until no pass finds another one.
+The border is large, so that its phrases are only counted in buckets by their hash.  A bucket that stays below the bar
+proves that all its phrases are rare.  The others are proposed, too, and a further pass counts the phrases that
+only now qualify, exactly or as border, until no bucket reaches the bar.  As every part of a frequent phrase is
+frequent, nothing is missing then.
 
-The proposed words and pairs travel as a bitmap of hashes whose size has a fixed limit.  Hashes that clash let
-a few more phrases be counted, which changes no result.
+Proposals travel as a bitmap with a bit for each bucket, whose size has a fixed limit.  On a corpus too large for it
+buckets fill up and more phrases are counted exactly, which changes no result.
 """
 
 from __future__ import annotations
@@ -26,22 +25,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.llm.storage import materialize
+from creditflow.llm.storage import materialize, written
+from creditflow.llm.token_files import pack_block, unpack_block
 
 LONGEST_PHRASE = 5
 #: Share of the texts in the sample, and how far below their expected number there phrases are still proposed.
 SAMPLE, SLACK = 0.25, 0.3
-#: Bits of the bitmap of proposals at most: 32 MB.
-MOST_BITS = 1 << 28
+#: Buckets at most; a bitmap of them takes 32 MB.
+MOST_BUCKETS = 1 << 28
+#: Buckets whose counts are added up together.
+SLICE = 1 << 18
 #: Words that are counted together; their phrases fit in a Python worker's memory.
 _AT_ONCE = 2_000_000
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _ENDS, b"abcdefghijklmnopqrstuvwxyz" + b"\xff" * len(_ENDS))
-_COUNTS = "lang string, size int, phrase string, proposed boolean, n long"
+_COUNTS = "lang string, size int, phrase string, n long, slice int, gaps array<binary>, counts array<binary>"
+_SCHEMA = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("n", pa.int64()), ("slice", pa.int32()),
+                     ("gaps", pa.list_(pa.binary())), ("counts", pa.list_(pa.binary()))])
 
 
 def phrase_runs(text: bytes, most: int = 4_000_000) -> Iterator[list[bytes]]:
@@ -60,40 +64,27 @@ def _turn(values: np.ndarray, bits: int) -> np.ndarray:
     return (values << np.uint64(bits)) | (values >> np.uint64(64 - bits))
 
 
-def _turned(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+class Buckets:
+    """Gives every word and pair of words of a language its bucket, and tells whether that is proposed."""
 
+    def __init__(self, bitmap: np.ndarray):
+        self._bitmap, self._mask = bitmap, np.uint64(8 * len(bitmap) - 1)
 
-def bitmap_size(proposals: int) -> int:
-    """About 32 bits for each proposal, but never more than ``MOST_BITS``."""
-    return min(MOST_BITS, 1 << max(16, (32 * proposals).bit_length()))
+    def place(self, lang: int, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
+        return (first ^ np.uint64(lang) if second is None else _turn(first, 21) ^ second ^ np.uint64(lang)) & self._mask
 
+    def proposed(self, places: np.ndarray) -> np.ndarray:
+        return self._bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & np.uint8(1) == 1
 
-def proposal_bitmap(proposed: DataFrame, bits: int) -> np.ndarray:
-    """Bits set at the hashes of proposed words and pairs (``lang, phrase``)."""
-    words = F.split("phrase", " ")
-    second = F.when(F.size(words) > 1, _turned(F.xxhash64(words[1]), 21)).otherwise(F.lit(0).cast("long"))
-    mixed = F.xxhash64(words[0]).bitwiseXOR(second).bitwiseXOR(_turned(F.xxhash64("lang"), 42))
-    place = mixed.bitwiseAND(F.lit(bits - 1))
-    slots = (proposed.select(F.shiftright(place, 5).alias("slot"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int")).alias("bit"))
-             .groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow())
-    bitmap = np.zeros(bits // 32, np.uint32)
-    bitmap[slots.column("slot").to_numpy()] = slots.column("bits").to_numpy().astype(np.uint32)
-    return bitmap
 
-
-class Proposals:
-    """Tells which words and pairs of words are proposed; without a bitmap all are."""
-
-    def __init__(self, bitmap: np.ndarray | None):
-        self._bitmap = bitmap
-
-    def has(self, lang: np.uint64, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
-        if self._bitmap is None:
-            return np.ones(len(first), bool)
-        mixed = first ^ _turn(np.uint64(0) if second is None else second, 21) ^ _turn(lang, 42)
-        place = mixed & np.uint64(32 * len(self._bitmap) - 1)
-        return (self._bitmap[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
+def _bucket_rows(places: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Counts of buckets in ascending order, a compressed row for each slice."""
+    starts = np.flatnonzero(np.diff(places // SLICE, prepend=-1))
+    rows = [(int(places[a]) // SLICE, b - a, places[a:b] % SLICE, n[a:b]) for a, b in zip(starts, [*starts[1:], len(places)])]
+    nothing = [None] * len(rows)
+    return pa.record_batch([nothing, [size for _, size, _, _ in rows], nothing, nothing, [at for at, _, _, _ in rows],
+                            [pack_block(np.diff(inner, prepend=0)) for _, _, inner, _ in rows], [pack_block(m) for *_, m in rows]],
+                           schema=_SCHEMA)
 
 
 class _Texts:
@@ -107,39 +98,54 @@ class _Texts:
         self.parts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
         return len(words)
 
-    def counts(self, now: Proposals, before: Proposals | None, longest: int) -> Iterator[pa.RecordBatch]:
+    def _encode(self, buckets: Buckets) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """All words in their order, and the hash and the bucket of each distinct one."""
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in self.numbers], np.uint64)
+        lang = xxhash.xxh64_intdigest(self.lang.encode(), 1)
+        return np.concatenate(self.parts), hashes, buckets.place(lang, hashes), lang
+
+    def propose(self, buckets: Buckets, *_) -> Iterator[pa.RecordBatch]:
+        """Count the buckets of all words and pairs."""
+        text, hashes, words, lang = self._encode(buckets)
+        at = np.flatnonzero((text[:-1] > 0) & (text[1:] > 0))
+        pairs = buckets.place(lang, hashes[text[at]], hashes[text[at + 1]])
+        for places in (words[text[text > 0]], pairs):
+            yield _bucket_rows(*_tally(places))
+
+    def count(self, now: Buckets, before: Buckets | None, longest: int) -> Iterator[pa.RecordBatch]:
         """Count the phrases that qualify by the proposals ``now`` and did not by those ``before``."""
-        text, words = np.concatenate(self.parts), list(self.numbers)
-        spelled = pa.array(words, pa.binary())
-        hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64)
-        lang = np.uint64(xxhash.xxh64_intdigest(self.lang.encode(), 42))
+        text, hashes, words, lang = self._encode(now)
+        spelled = pa.array(list(self.numbers), pa.binary())
 
-        def rows(phrases: list[np.ndarray], n: np.ndarray, proposed: np.ndarray) -> pa.RecordBatch:
+        def rows(phrases: list[np.ndarray], n: np.ndarray) -> pa.RecordBatch:
             parts = [spelled.take(pa.array(numbers)) for numbers in phrases]
             joined = pc.binary_join_element_wise(*parts, b" ") if parts else pa.array([b""] * len(n))
+            nothing = [None] * len(n)
             return pa.record_batch([pa.array([self.lang] * len(n), pa.string()), pa.array([len(parts)] * len(n), pa.int32()),
-                                    joined.cast(pa.string()), pa.array(proposed), pa.array(n, pa.int64())],
-                                   ["lang", "size", "phrase", "proposed", "n"])
+                                    joined.cast(pa.string()), pa.array(n, pa.int64()), *[pa.array(nothing, t) for t in _SCHEMA.types[4:]]],
+                                   schema=_SCHEMA)
 
-        def pairs_by(by: Proposals) -> tuple[np.ndarray, np.ndarray]:
-            """Where two proposed words follow each other, and where they are a proposed pair, too."""
-            known = by.has(lang, hashes)
+        def qualifying(by: Buckets | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Which words are proposed, where two of them follow each other, and where these are a proposed pair, too."""
+            known = np.zeros(len(words), bool) if by is None else by.proposed(words)
             known[0] = False  # the end of a phrase
-            counted = known[text[:-1]] & known[text[1:]]
-            linked, at = counted.copy(), np.flatnonzero(counted)
-            linked[at] = by.has(lang, hashes[text[at]], hashes[text[at + 1]])
-            return counted, linked
-
+            both = known[text[:-1]] & known[text[1:]]
+            linked, at = both.copy(), np.flatnonzero(both)
+            if len(at):
+                linked[at] = by.proposed(by.place(lang, hashes[text[at]], hashes[text[at + 1]]))
+            return known, both, linked
+
+        known, both, linked = qualifying(now)
+        was_known, was_both, was_linked = qualifying(before)
+        found, n = np.unique(text, return_counts=True)
+        new, rare = (known & ~was_known)[found], ~known[found] & (found > 0)
+        yield rows([found[new]], n[new])
         if before is None:
-            found, n = np.unique(text[text > 0], return_counts=True)
-            yield rows([], np.array([n.sum()]), np.array([True]))
-            yield rows([found], n, now.has(lang, hashes[found]))
-        counted, linked = pairs_by(now)
-        was_counted, was_linked = pairs_by(before) if before else (np.zeros_like(counted), np.zeros_like(linked))
-        at = np.flatnonzero(counted & ~was_counted)
-        found, n = np.unique(text[at] << 32 | text[at + 1], return_counts=True)
-        first, second = found >> 32, found & 0xFFFFFFFF
-        yield rows([first, second], n, now.has(lang, hashes[first], hashes[second]))
+            yield rows([], np.array([n[found > 0].sum()]))
+            order = np.argsort(words[found[rare]])
+            yield _bucket_rows(words[found[rare]][order].astype(np.int64), n[rare][order])
+        at = np.flatnonzero(both & ~linked & ~was_both)
+        yield _bucket_rows(*_tally(now.place(lang, hashes[text[at]], hashes[text[at + 1]])))
 
         names, run, was_run = text, linked, was_linked
         for size in range(2, longest + 1):
@@ -149,14 +155,17 @@ class _Texts:
             names = np.zeros(len(text), np.int64)
             names[at] = name
             new = ~was_run[at[first]]
-            if size > 2:
-                yield rows([text[at[first[new]] + i] for i in range(size)], n[new], np.ones(new.sum(), bool))
+            yield rows([text[at[first[new]] + i] for i in range(size)], n[new])
             run, was_run = run[:-1] & linked[size - 1:], was_run[:-1] & was_linked[size - 1:]
 
 
-def _counter(longest: int, now, before):
+def _tally(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(places.astype(np.int64), return_counts=True)
+
+
+def _counter(step, now, before, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        proposals = Proposals(now and now.value), before and Proposals(before.value)
+        buckets = Buckets(now.value), before and Buckets(before.value)
         texts: dict[str, _Texts] = {}
         size = 0
         for batch in batches:
@@ -167,18 +176,46 @@ def _counter(longest: int, now, before):
                     size += texts[lang].add(words)
                     if size > _AT_ONCE:
                         for held in texts.values():
-                            yield from held.counts(*proposals, longest)
+                            yield from step(held, *buckets, longest)
                         texts, size = {}, 0
         for held in texts.values():
-            yield from held.counts(*proposals, longest)
+            yield from step(held, *buckets, longest)
 
     return run
 
 
-def _count(texts: DataFrame, least: int, longest: int, now=None, before=None) -> DataFrame:
-    """Phrases that occur ``least`` times or more, with their exact numbers; ``size`` 0 holds all words of a language."""
-    return materialize(texts.mapInArrow(_counter(longest, now, before), _COUNTS)
-                       .groupBy("lang", "size", "phrase", "proposed").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+def _full_buckets(least: int):
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Bits of the buckets that reach the bar.  Rows come slice by slice, so that one slice is held at a time."""
+        here, total = None, np.zeros(SLICE, np.int64)
+
+        def full() -> pa.RecordBatch:
+            return pa.record_batch([pa.array([here], pa.int32()), pa.array([np.packbits(total >= least, bitorder="little").tobytes()])],
+                                   ["slice", "bits"])
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["slice"] != here:
+                    if here is not None and (total >= least).any():
+                        yield full()
+                    here, total = row["slice"], np.zeros(SLICE, np.int64)
+                gaps, counts = (unpack_block(row[c], row["size"]).astype(np.int64) for c in ("gaps", "counts"))
+                np.add.at(total, np.cumsum(gaps), counts)
+        if here is not None and (total >= least).any():
+            yield full()
+
+    return add_up
+
+
+def _add_full_buckets(counted: DataFrame, least: int, bitmap: np.ndarray) -> np.ndarray | None:
+    """The bitmap with the buckets that reach the bar; None if none does."""
+    full = (counted.where("slice is not null").select("slice", "size", "gaps", "counts").repartition("slice")
+            .sortWithinPartitions("slice").mapInArrow(_full_buckets(least), "slice int, bits binary").toArrow().to_pylist())
+    more = bitmap.copy()
+    for row in full:
+        begin = row["slice"] * SLICE // 8
+        more[begin: begin + SLICE // 8] |= np.frombuffer(row["bits"], np.uint8)
+    return more if full else None
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, lang_col: str = "lang", text_col: str = "text",
@@ -188,22 +225,24 @@ def frequent_phrases(docs: DataFrame, least: int = 100, lang_col: str = "lang",
     The row of size 0 holds the number of all words of the language.  Occurrences may overlap.  ``sample`` and
     ``slack`` decide how much work the mining takes, never its result.
     """
-    spark = docs.sparkSession
+    share = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
-    proposed = _count(texts.sample(sample, seed), max(1, int(least * sample * slack)), 2).where("size > 0").select("lang", "phrase")
-    # Later passes only add bits, so that what an earlier one has counted is known.
-    bits = bitmap_size(proposed.count())
-    bitmap = proposal_bitmap(proposed, bits)
-    now = spark.sparkContext.broadcast(bitmap)
-    frequent = _count(texts, least, longest, now)
-    missed = frequent.where("not proposed")
-    while not missed.isEmpty():
-        bitmap = bitmap | proposal_bitmap(missed, bits)
-        before, now = now, spark.sparkContext.broadcast(bitmap)
-        more = _count(texts, least, longest, now, before)
-        frequent, missed = frequent.union(more), more.where("not proposed")
-    return frequent.select("lang", "size", "phrase", "n")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bitmap = np.zeros(min(MOST_BUCKETS, max(SLICE, 1 << (size // 8).bit_length())) // 8, np.uint8)
+
+    proposed = texts.sample(sample, seed).mapInArrow(_counter(_Texts.propose, share(bitmap), None, longest), _COUNTS)
+    bitmap = _add_full_buckets(proposed, max(1, int(least * sample * slack)), bitmap)
+    frequent, before, now = None, None, share(np.zeros(SLICE // 8, np.uint8) if bitmap is None else bitmap)
+    while True:
+        counted = materialize(texts.mapInArrow(_counter(_Texts.count, now, before, longest), _COUNTS))
+        found = (counted.where("slice is null").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+                 .where(F.col("n") >= least))
+        frequent = found if frequent is None else frequent.unionByName(found)
+        more = _add_full_buckets(counted, least, now.value)
+        if more is None:
+            return frequent
+        before, now = now, share(more)
 
 
 def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang_col: str = "lang", text_col: str = "text",
@@ -227,7 +266,7 @@ def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang_c
     exact = lambda name: F.col(name).cast("decimal(18,0)")
     scored = (cuts.join(phrases.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l")), ["lang", "first"])
               .join(phrases.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r")), ["lang", "rest"])
-              .join(frequent.where("size = 0").select("lang", "n"), "lang")
+              .join(written(frequent.where("size = 0").select("lang", "n"), "words_by_language"), "lang")
               .withColumn("top", (exact("a") * exact("n") * F.lit(1000)).cast("decimal(38,0)"))
               .withColumn("bottom", (exact("l") * exact("r")).cast("decimal(38,0)"))
               .withColumn("score", F.expr("top div bottom")))
