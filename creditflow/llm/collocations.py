@@ -37,7 +37,7 @@ SAMPLE, SLACK = 0.25, 0.3
 #: Buckets at most; a bitmap of them takes 32 MB.
 MOST_BUCKETS = 1 << 28
 #: Buckets whose counts are added up together.
-SLICE = 1 << 18
+SLICE = 1 << 21
 #: Words that are counted together; their phrases fit in a Python worker's memory.
 _AT_ONCE = 2_000_000
 
@@ -77,14 +77,15 @@ class Buckets:
         return self._bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & np.uint8(1) == 1
 
 
-def _bucket_rows(places: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """Counts of buckets in ascending order, a compressed row for each slice."""
-    starts = np.flatnonzero(np.diff(places // SLICE, prepend=-1))
-    rows = [(int(places[a]) // SLICE, b - a, places[a:b] % SLICE, n[a:b]) for a, b in zip(starts, [*starts[1:], len(places)])]
+def _bucket_rows(places: list[np.ndarray]) -> pa.RecordBatch:
+    """How often each bucket occurs, a compressed row for each slice of them."""
+    found, n = np.unique(np.concatenate(places).astype(np.uint32), return_counts=True)
+    edges = np.searchsorted(found, np.arange(0, (int(found[-1]) // SLICE + 2) * SLICE, SLICE) if len(found) else [])
+    rows = [(at, b - a, pack_block(np.diff(found[a:b] % SLICE, prepend=np.uint32(0))), pack_block(n[a:b]))
+            for at, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
     nothing = [None] * len(rows)
-    return pa.record_batch([nothing, [size for _, size, _, _ in rows], nothing, nothing, [at for at, _, _, _ in rows],
-                            [pack_block(np.diff(inner, prepend=0)) for _, _, inner, _ in rows], [pack_block(m) for *_, m in rows]],
-                           schema=_SCHEMA)
+    at, size, gaps, counts = zip(*rows) if rows else ((), (), (), ())
+    return pa.record_batch([nothing, size, nothing, nothing, at, gaps, counts], schema=_SCHEMA)
 
 
 class _Texts:
@@ -104,16 +105,18 @@ class _Texts:
         lang = xxhash.xxh64_intdigest(self.lang.encode(), 1)
         return np.concatenate(self.parts), hashes, buckets.place(lang, hashes), lang
 
-    def propose(self, buckets: Buckets, *_) -> Iterator[pa.RecordBatch]:
-        """Count the buckets of all words and pairs."""
+    def propose(self, border: list[np.ndarray], buckets: Buckets, *_) -> Iterator[pa.RecordBatch]:
+        """Add the buckets of all words and pairs to ``border``."""
         text, hashes, words, lang = self._encode(buckets)
         at = np.flatnonzero((text[:-1] > 0) & (text[1:] > 0))
-        pairs = buckets.place(lang, hashes[text[at]], hashes[text[at + 1]])
-        for places in (words[text[text > 0]], pairs):
-            yield _bucket_rows(*_tally(places))
+        border += [words[text[text > 0]], buckets.place(lang, hashes[text[at]], hashes[text[at + 1]])]
+        yield from ()
 
-    def count(self, now: Buckets, before: Buckets | None, longest: int) -> Iterator[pa.RecordBatch]:
-        """Count the phrases that qualify by the proposals ``now`` and did not by those ``before``."""
+    def count(self, border: list[np.ndarray], now: Buckets, before: Buckets | None, longest: int) -> Iterator[pa.RecordBatch]:
+        """Count the phrases that qualify by the proposals ``now`` and did not by those ``before``.
+
+        The buckets of the phrases that are only border go to ``border``.
+        """
         text, hashes, words, lang = self._encode(now)
         spelled = pa.array(list(self.numbers), pa.binary())
 
@@ -138,14 +141,13 @@ class _Texts:
         known, both, linked = qualifying(now)
         was_known, was_both, was_linked = qualifying(before)
         found, n = np.unique(text, return_counts=True)
-        new, rare = (known & ~was_known)[found], ~known[found] & (found > 0)
+        new = (known & ~was_known)[found]
         yield rows([found[new]], n[new])
         if before is None:
             yield rows([], np.array([n[found > 0].sum()]))
-            order = np.argsort(words[found[rare]])
-            yield _bucket_rows(words[found[rare]][order].astype(np.int64), n[rare][order])
+            border.append(words[text[~known[text] & (text > 0)]])
         at = np.flatnonzero(both & ~linked & ~was_both)
-        yield _bucket_rows(*_tally(now.place(lang, hashes[text[at]], hashes[text[at + 1]])))
+        border.append(now.place(lang, hashes[text[at]], hashes[text[at + 1]]))
 
         names, run, was_run = text, linked, was_linked
         for size in range(2, longest + 1):
@@ -159,14 +161,18 @@ class _Texts:
             run, was_run = run[:-1] & linked[size - 1:], was_run[:-1] & was_linked[size - 1:]
 
 
-def _tally(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(places.astype(np.int64), return_counts=True)
-
-
 def _counter(step, now, before, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = Buckets(now.value), before and Buckets(before.value)
         texts: dict[str, _Texts] = {}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            border = [np.empty(0, np.uint64)]
+            for held in texts.values():
+                yield from step(held, border, *buckets, longest)
+            texts.clear()
+            yield _bucket_rows(border)
+
         size = 0
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -175,11 +181,9 @@ def _counter(step, now, before, longest: int):
                         texts[lang] = _Texts(lang)
                     size += texts[lang].add(words)
                     if size > _AT_ONCE:
-                        for held in texts.values():
-                            yield from step(held, *buckets, longest)
-                        texts, size = {}, 0
-        for held in texts.values():
-            yield from step(held, *buckets, longest)
+                        yield from flush()
+                        size = 0
+        yield from flush()
 
     return run
 

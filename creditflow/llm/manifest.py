@@ -20,8 +20,8 @@ from creditflow.operators.running import running_sum_before
 
 #: Levels of a tree that one task builds at once, from at most 2 ** LEVELS nodes.
 LEVELS = 12
-_NODE = "tree long, level int, place long, digest string, sibling binary, left boolean, root boolean"
-_STEPS = "array<struct<sibling: binary, left: boolean>>"
+_NODE = "tree long, level int, place long, digest string, sibling string, left boolean, root boolean"
+_STEPS = "array<struct<sibling: string, left: boolean>>"
 
 
 def leaf_digest(*values: Column) -> Column:
@@ -42,12 +42,12 @@ def _grow(levels: int):
             if whole and len(digests) == 1:
                 break
             for i, digest in enumerate(digests):
-                sibling = bytes.fromhex(digests[i ^ 1]) if i ^ 1 < len(digests) else None
+                sibling = digests[i ^ 1] if i ^ 1 < len(digests) else None
                 rows.append((tree, level, here + i, digest, sibling, i % 2 == 1, False))
             digests = [sha256("".join(digests[i: i + 2]).encode()).hexdigest() for i in range(0, len(digests), 2)]
             level, here = level + 1, here // 2
         rows.append((tree, level, here, digests[0], None, None, whole))
-        types = [pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.binary(), pa.bool_(), pa.bool_()]
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.bool_()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                         ["tree", "level", "place", "digest", "sibling", "left", "root"])
 
@@ -104,7 +104,7 @@ def prove_rows(rows: DataFrame, group_col: str, id_col: str, digest_col: str = "
     spark = rows.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kept = F.struct(*[F.col(c) for c in rows.columns]).alias("row")
-    keyed = rows.select(F.col(group_col).alias("group"), F.col(id_col).alias("id"), F.col(digest_col).alias("digest"), kept, F.lit(1).alias("one"))
+    keyed = materialize(rows.select(F.col(group_col).alias("group"), F.col(id_col).alias("id"), F.col(digest_col).alias("digest"), kept, F.lit(1).alias("one")))
     # Places are written down, so that equal rows keep theirs however often the table is read.
     placed = materialize(running_sum_before(keyed, ["group", "id", "digest"], "one", "at", parts))
     groups = written(placed.groupBy("group").agg(F.min("at").alias("tree"), F.count("*").alias("nodes")), "merkle_groups")
@@ -126,14 +126,13 @@ def prove_rows(rows: DataFrame, group_col: str, id_col: str, digest_col: str = "
 
 def proof_digest(steps: Column) -> Column:
     """Digest of a proof's siblings in their order."""
-    known = F.filter(steps, lambda s: s["sibling"].isNotNull())
-    return F.sha2(F.array_join(F.transform(known, lambda s: F.lower(F.hex(s["sibling"]))), ""), 256)
+    return F.sha2(F.array_join(F.transform(steps, lambda step: step["sibling"]), ""), 256)
 
 
 def fold_proof(leaf: Column, steps: Column) -> Column:
     """The root that a leaf and the siblings of a proof lead to; it differs from the true one if the row was changed."""
     def up(digest: Column, step: Column) -> Column:
-        sibling = F.coalesce(F.lower(F.hex(step["sibling"])), F.lit(""))
+        sibling = F.coalesce(step["sibling"], F.lit(""))
         return F.sha2(F.when(step["left"], F.concat(sibling, digest)).otherwise(F.concat(digest, sibling)), 256)
 
     return F.aggregate(steps, leaf, up)
