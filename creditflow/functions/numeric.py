@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 CENTS = "decimal(18,2)"
 
 
+def cents(amount: Column) -> Column:
+    """An amount as exact cents; NULL where it is missing, NaN or infinite, or too large for any real payment (1e16)."""
+    return amount.try_cast(CENTS)
+
+
 def nan_to_null(c: Column | str) -> Column:
     """Treat a floating NaN as missing, the way aggregates should skip it."""
     c = F.col(c) if isinstance(c, str) else c

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.numeric import CENTS, log1p_keep, nan_to_null, round2_half_even
+from creditflow.functions.numeric import cents, log1p_keep, round2_half_even
 from creditflow.functions.timestamps import parse_timestamp
 
 DEFAULT_SNAPSHOT = "2024-01-01 00:00:00"
@@ -41,9 +41,9 @@ def customer_aggregates(tx: DataFrame, customer_col: str = "CustomerId", also_by
     """The raw aggregates every feature is derived from, per customer (and per value of ``also_by``).
 
     Rows with a NULL customer form no group; ids compare exactly.  NaN amounts
-    count as missing; amounts are summed as exact cents.
+    and those of 1e16 or more count as missing; amounts are summed as exact cents.
     """
-    amount = nan_to_null(F.col("Amount").cast("double")).cast(CENTS)
+    amount = cents(F.col("Amount").cast("double"))
     return (
         tx.where(F.col(customer_col).isNotNull())
         .select(

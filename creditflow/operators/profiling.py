@@ -50,7 +50,7 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     basic = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
-    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    q = exact_quantiles(df, columns, [0.25, 0.5, 0.75], keep_infinite=True)
     spark = df.sparkSession
     qdf = spark.createDataFrame([(c, *q[c]) for c in columns],
                                 "column_name string, p25 double, p50 double, p75 double")
@@ -64,7 +64,7 @@ def amount_stats(df: DataFrame, col: str = "Amount") -> DataFrame:
     base = df.select(x.alias("x")).where(F.col("x").isNotNull()).agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.skewness("x").alias("g"),
         F.stddev_pop("x").alias("sd"))
-    med = exact_quantiles(df.select(x.alias("x")), ["x"], [0.5])["x"][0]
+    med = exact_quantiles(df.select(x.alias("x")), ["x"], [0.5], keep_infinite=True)["x"][0]
     n = F.col("n").cast("double")
     skew = F.when((F.col("n") >= 3) & (F.col("sd") > 0),
                   F.col("g") * F.sqrt(n * (n - 1.0)) / (n - 2.0))
@@ -105,7 +105,7 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int, lo: float | No
 def clipped_histogram(df: DataFrame, col: str = "Amount", bins: int = 50, cap_q: float = 0.95) -> DataFrame:
     """Amounts capped at their exact 95th percentile, in equal-width bins from the minimum."""
     x = df.select(nan_to_null(F.col(col).cast("double")).alias("x")).where(F.col("x").isNotNull())
-    cap = exact_quantiles(x, ["x"], [cap_q])["x"][0]
+    cap = exact_quantiles(x, ["x"], [cap_q], keep_infinite=True)["x"][0]
     if cap is None:
         return equal_width_histogram(x, "x", bins, None, None)
     lo = x.agg(F.min("x")).collect()[0][0]

@@ -2,11 +2,9 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a global exact median over billions of rows would land
-in a single task.  ``exact_quantiles`` counts the rows of each distinct value
-first, so that a common value costs one row however often it occurs.  The
-distinct values are cut into ranges, whose counts tell in which range each
-wanted rank lies; only these ranges are then ranked, one task each.  A few
-numbers for each range are all that reaches the driver.
+in a single task.  ``exact_quantiles`` takes two passes instead: a sketch gives a
+narrow interval around each wanted rank, then the rows outside the intervals are only
+counted, and the few distinct values inside them are ranked.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.session import workspace_dir
-
 _INF = float("inf")
 
 
@@ -48,56 +44,52 @@ def exact_quantiles(
     probs: list[float],
     *,
     keep_infinite: bool = False,
-    ranges: int = 256,
+    accuracy: int = 10_000,
 ) -> dict[str, list[float | None]]:
     """Exact percentiles by linear interpolation at position p * (n - 1).
 
     Missing values (NULL, NaN) are skipped; infinities too unless
     ``keep_infinite``.  Returns, per column, one value per probability, or
-    None where the column has no value.  A task ranks about one in ``ranges``
-    of a column's distinct values.
+    None where the column has no value.  About one in ``accuracy`` of a column's rows is ranked
+    for each probability, and a value that occurs often counts as one row.
     """
-    workspace_dir(df.sparkSession)
-    values = (_long_values(df, columns, keep_infinite).groupBy("k", "v")
-              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
-    points = [i / ranges for i in range(1, ranges)]
-    cuts = {r["k"]: sorted(set(r["cuts"])) for r in
-            values.groupBy("k").agg(F.percentile_approx("v", points, 10 * ranges).alias("cuts")).collect()}
+    values = _long_values(df, columns, keep_infinite)
     result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    if not cuts:
-        return result
-    bounds = F.create_map(*[x for k, c in cuts.items() for x in (F.lit(k), F.array(*map(F.lit, c)))])
-    placed = values.withColumn("r", F.size(F.filter(bounds[F.col("k")], lambda cut: cut < F.col("v"))))
-    counts: dict[str, list[tuple[int, int]]] = {}
-    for row in placed.groupBy("k", "r").agg(F.sum("n").alias("n")).orderBy("k", "r").collect():
-        counts.setdefault(row["k"], []).append((row["r"], row["n"]))
-
-    wanted = []  # (column, range, rows before the range, rank)
-    for k, sizes in counts.items():
-        total = sum(n for _, n in sizes)
-        for rank in sorted({f(p * (total - 1)) for p in probs for f in (math.floor, math.ceil)}):
-            before = 0
-            for r, n in sizes:
-                if rank < before + n:
-                    wanted.append((k, r, before, rank))
-                    break
-                before += n
-    targets = df.sparkSession.createDataFrame(wanted, "k string, r int, before long, rank long")
-    running = Window.partitionBy("k", "r").orderBy("v")
-    ranked = (placed.join(F.broadcast(targets.select("k", "r", "before").distinct()), ["k", "r"])
-              .withColumn("end", F.col("before") + F.sum("n").over(running)))
-    found = (ranked.join(F.broadcast(targets.drop("before")), ["k", "r"])
-             .where((F.col("end") > F.col("rank")) & (F.col("end") - F.col("n") <= F.col("rank")))
-             .select("k", "rank", "v").collect())
-    at = {(row["k"], row["rank"]): row["v"] for row in found}
-    for k, sizes in counts.items():
-        for j, p in enumerate(probs):
-            position = p * (sum(n for _, n in sizes) - 1)
-            low, high = math.floor(position), math.ceil(position)
-            result[k][j] = _interpolate(at[k, low], at[k, high], position - low)
+    margin = 2.0 / accuracy
+    while True:
+        ends = [min(1.0, max(0.0, q)) for p in probs for q in (p - margin, p + margin)]
+        sketch = {r["k"]: r for r in values.groupBy("k").agg(
+            F.percentile_approx("v", ends, accuracy).alias("ends"), F.count(F.lit(1)).alias("n")).collect()}
+        if not sketch:
+            return result
+        ranks = {k: [[f(p * (r["n"] - 1)) for f in (math.floor, math.ceil)] for p in probs] for k, r in sketch.items()}
+        found = _values_at(values, {k: list(zip(r["ends"][::2], r["ends"][1::2])) for k, r in sketch.items()}, ranks)
+        if found is not None:
+            break
+        margin *= 10  # an interval missed its rank, as a sketch of merged parts may
+    for k, r in sketch.items():
+        for j, (low, high) in enumerate(ranks[k]):
+            result[k][j] = _interpolate(found[k, low], found[k, high], probs[j] * (r["n"] - 1) - low)
     return result
 
 
+def _values_at(values: DataFrame, intervals: dict[str, list[tuple[float, float]]],
+               ranks: dict[str, list[list[int]]]) -> dict[tuple[str, int], float] | None:
+    """The value at each column's ranks, if all of them lie in the column's intervals."""
+    literal = lambda table, item: F.create_map(*[x for k, v in table.items() for x in (F.lit(k), F.array(*map(item, v)))])[F.col("k")]
+    bounds = literal(intervals, lambda i: F.struct(F.lit(i[0]).alias("a"), F.lit(i[1]).alias("b")))
+    inside = F.exists(bounds, lambda i: (i["a"] <= F.col("v")) & (F.col("v") <= i["b"]))
+    # Rows outside only matter as numbers; they are counted by how many intervals begin above them.
+    above = F.size(F.filter(bounds, lambda i: F.col("v") < i["a"]))
+    counted = values.groupBy("k", above.alias("above"), F.when(inside, F.col("v")).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    end = F.sum("n").over(Window.partitionBy("k").orderBy(F.desc("above"), F.asc_nulls_last("v")))
+    wanted = literal({k: sorted({r for pair in pairs for r in pair}) for k, pairs in ranks.items()}, lambda r: F.lit(r).cast("long"))
+    hits = F.filter(wanted, lambda r: (F.col("end") - F.col("n") <= r) & (r < F.col("end")))
+    rows = counted.withColumn("end", end).select("k", "v", F.explode(hits).alias("rank")).collect()
+    found = {(row["k"], row["rank"]): row["v"] for row in rows}
+    return None if any(v is None for v in found.values()) else found
+
+
 def exact_median(df: DataFrame, columns: list[str], *, keep_infinite: bool = False) -> dict[str, float | None]:
     """Exact interpolated median per column (mean of the two middle values for even n)."""
     q = exact_quantiles(df, columns, [0.5], keep_infinite=keep_infinite)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.numeric import CENTS, log1p_keep, nan_to_null, sigmoid
+from creditflow.functions.numeric import cents, log1p_keep, sigmoid
 from creditflow.functions.timestamps import parse_timestamp
 from creditflow.operators.features import RFM_COLUMNS, rfm_from_aggregates, snapshot_literal, summary_columns
 from creditflow.plans.scorecard import decision_columns, scorecard_margin
@@ -25,9 +25,10 @@ _SUM = "decimal(28,2)"
 
 def checked_requests(requests: DataFrame, strict: bool = False) -> DataFrame:
     """(request_id, customer_id, _items, error): the parsed requests, each with its first error or NULL."""
-    v = parse_body(F.col("body"))
-    parsed = requests.select("request_id", request_customer(v).alias("customer_id"),
-                             request_items(v).alias("_items"))
+    kept = [c for c in ("received_at",) if c in requests.columns]
+    v = F.col("_v")
+    parsed = requests.select("request_id", *kept, parse_body("body").alias("_v")).select(
+        "request_id", *kept, request_customer(v).alias("customer_id"), request_items(v).alias("_items"))
 
     def bad_item(e):
         f = item_fields(e)
@@ -51,7 +52,7 @@ def request_features(requests: DataFrame, snapshot: str) -> DataFrame:
     needs no grouping.
     """
     checked = checked_requests(requests).withColumn("_rows", F.transform("_items", lambda e: F.struct(
-        nan_to_null(item_fields(e)["Amount"]).cast(CENTS).alias("amount"), item_fields(e)["FraudResult"].alias("fraud"),
+        cents(item_fields(e)["Amount"]).alias("amount"), item_fields(e)["FraudResult"].alias("fraud"),
         parse_timestamp(item_fields(e)["TransactionStartTime"]).alias("time"))))
     amounts = F.filter(F.col("_rows.amount"), lambda a: a.isNotNull())
     total = F.aggregate(amounts, F.lit(0).cast(_SUM), lambda s, a: (s + a).cast(_SUM))
@@ -98,5 +99,6 @@ def score_requests(requests: DataFrame, weights: dict[str, float], snapshot: str
                                                    F.lit(recency_median)).otherwise(rec))
     ok = F.col("error").isNull()
     p = F.when(ok, sigmoid(scorecard_margin(weights)))
-    return feats.select("request_id", "customer_id", p.alias("risk_probability"), "error").select(
-        "request_id", "customer_id", "risk_probability", *decision_columns(F.col("risk_probability")), "error")
+    kept = [c for c in ("received_at",) if c in requests.columns]
+    return feats.select("request_id", "customer_id", *kept, p.alias("risk_probability"), "error").select(
+        "request_id", "customer_id", *kept, "risk_probability", *decision_columns(F.col("risk_probability")), "error")

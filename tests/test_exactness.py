@@ -28,7 +28,7 @@ def test_auc_of_many_distinct_scores(spark):
 def test_quantiles_with_one_common_value(spark):
     values = [5.0] * 990 + [float(i) for i in range(10)]
     random.Random(1).shuffle(values)
-    found = exact_quantiles(spark.createDataFrame([(v,) for v in values], "x double"), ["x"], [0.0, 0.003, 0.5, 1.0], ranges=4)["x"]
+    found = exact_quantiles(spark.createDataFrame([(v,) for v in values], "x double"), ["x"], [0.0, 0.003, 0.5, 1.0], accuracy=20)["x"]
     ordered = sorted(values)
     assert found[0] == 0.0 and found[2] == 5.0 and found[3] == 9.0
     assert abs(found[1] - (ordered[2] + 0.997 * (ordered[3] - ordered[2]))) < 1e-9

@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from creditflow.plans.requests import score_requests
+from creditflow.operators.features import rfm_features
+from creditflow.plans.requests import request_features, score_requests
 from creditflow.sources.requests import dedup_requests, flatten_requests
 
 WEIGHTS = {"intercept": 2.0, "Recency_log": 0.6, "Frequency_log": -2.4}
@@ -76,3 +77,16 @@ def test_score_requests(requests):
 def test_request_plan_has_no_shuffle_or_python(requests):
     plan = score_requests(requests, WEIGHTS, SNAPSHOT)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "EvalPython" not in plan
+
+
+def test_one_absurd_amount_stops_nothing(spark):
+    # Made-up requests and transactions; no payment is as large as 1e17 or 1e300.
+    bodies = {"good": [tx(1), tx(2, Amount=50)], "huge": [tx(3, Amount=1e300), tx(4, Amount=50)], "two": "{}, {}"}
+    rows = [(k, v if isinstance(v, str) else json.dumps({"customer_id": k, "transactions": v})) for k, v in bodies.items()]
+    requests = spark.createDataFrame(rows, "request_id string, body string")
+    found = {r["request_id"]: r for r in request_features(requests, SNAPSHOT).collect()}
+    assert found["good"]["Monetary"] == 150.0 and found["two"]["error"] == "bad_request"
+    assert (found["huge"]["Monetary"], found["huge"]["Frequency"], found["huge"]["AvgAmount"]) == (50.0, 2, 50.0)
+    log = spark.createDataFrame([("a", 1.5, 0, "2025-01-01 00:00:00"), ("a", 1e17, 0, "2025-01-01 00:00:00"), ("b", 2.0, 0, None)],
+                                "CustomerId string, Amount double, FraudResult int, TransactionStartTime string")
+    assert {r["CustomerId"]: (r["Monetary"], r["Frequency"]) for r in rfm_features(log).collect()} == {"a": (1.5, 2), "b": (2.0, 1)}

@@ -25,7 +25,7 @@ def test_exact_quantiles_match_numpy_through_brackets(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(7)
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
     # A coarse sketch and a small bracket limit force the bracket passes; the default ranks the column whole.
-    got = exact_quantiles(df, ["x"], probs, ranges=16)["x"]
+    got = exact_quantiles(df, ["x"], probs, accuracy=40)["x"]
     assert exact_quantiles(df, ["x"], probs)["x"] == pytest.approx(got)
     clean = np.array([v for v in vals if v is not None and not math.isnan(v)])
     want = np.quantile(clean, probs, method="linear")
