@@ -137,9 +137,15 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.one_hot(tx, model, ["ProductCategory"]).select("TransactionId", "ProductCategory_vec")
 
 
+NUMERIC = ["Amount", "Value"]
+PREPROCESSED_TEXT = ["ProductCategory", "ProviderId", "ChannelId"]
+
+
+def preprocessing_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current transactions with the columns that the preprocessing reads."""
+    return materialize(current_transactions(spark, data_dir).select("TransactionId", *NUMERIC, *PREPROCESSED_TEXT))
+
+
 def preprocess_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = current_transactions(spark, data_dir).select(
-        "TransactionId", "Amount", "Value", "ProductCategory", "ProviderId", "ChannelId")
-    tx = materialize(tx.withColumn("Amount", F.when(~F.isnan("Amount"), F.col("Amount")))
-                     .withColumn("Value", F.col("Value").cast("double")))
-    return encoding.preprocess_transactions(tx, ["Amount", "Value"], ["ProductCategory", "ProviderId", "ChannelId"])
+    tx = preprocessing_input(spark, data_dir)
+    return encoding.encode_transactions(encoding.fit_preprocessing(tx, NUMERIC, PREPROCESSED_TEXT), tx)

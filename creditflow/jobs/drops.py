@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.timestamps import parse_timestamp
-from creditflow.jobs.common import current_transactions, write_table
-from creditflow.plans.ingest import LineLedger, merge_transactions
+from creditflow.jobs.common import current_transactions
+from creditflow.jobs.customers import NUMERIC, PREPROCESSED_TEXT as CATEGORICAL, preprocessing_input
+from creditflow.operators import encoding
+from creditflow.plans.ingest import LineLedger
 from creditflow.session import new_table_dir
 from creditflow.sources.csv_drops import read_transactions_csv as parse_files
 from creditflow.sources.tables import read_table
+from creditflow.sources.upsert_table import UpsertTable
 
-MERGED_COLUMNS = [
-    "TransactionId", "AccountId", "CustomerId", "ProviderId", "ProductId", "ProductCategory", "ChannelId",
-    "Amount", "Value", "event_time", "PricingStrategy", "FraudResult", "origin", "version_at",
-]
+MERGED_SCHEMA = ("TransactionId string, AccountId string, CustomerId string, ProviderId string, ProductId string, ProductCategory string, "
+                 "ChannelId string, Amount double, Value bigint, event_time timestamp_ntz, PricingStrategy int, FraudResult int, "
+                 "origin string, version_at timestamp")
 
 
 def read_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +33,7 @@ def ingest_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the landed CSV transactions into the current transaction table."""
+    """Merge the landed CSV transactions into the table of current transactions, in place."""
     target = current_transactions(spark, data_dir).select(
         "TransactionId", "AccountId", "CustomerId", "ProviderId", "ProductId", "ProductCategory", "ChannelId",
         "Amount", "Value", parse_timestamp(F.col("TransactionStartTime")).alias("event_time"),
@@ -41,4 +44,14 @@ def merge_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
         "TransactionId", "AccountId", "CustomerId", "ProviderId", F.lit(None).cast("string").alias("ProductId"),
         "ProductCategory", "ChannelId", "Amount", "Value", "event_time", "PricingStrategy", "FraudResult",
         F.lit("drop").alias("origin"), F.col("landed_at").alias("version_at"))
-    return write_table(merge_transactions(target, source).select(*MERGED_COLUMNS), "transactions_merged")
+    table = UpsertTable(spark, new_table_dir(spark, "transactions"), MERGED_SCHEMA, "TransactionId", ["version_at"])
+    table.merge(target)
+    table.merge(source)
+    return table.read()
+
+
+def encode_landed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the preprocessing on the transaction log, save it, and encode the landed transactions with what is loaded again."""
+    path = new_table_dir(spark, "preprocessing")
+    encoding.fit_preprocessing(preprocessing_input(spark, data_dir), NUMERIC, CATEGORICAL).save(path)
+    return encoding.encode_transactions(PipelineModel.load(path), ingest_csv_drops(spark, data_dir))

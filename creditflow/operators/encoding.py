@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.operators.cleaning import fit_medians, fit_standard_scaler, impute_constant, impute_median
+from creditflow.operators.cleaning import fit_medians, fit_standard_scaler, impute_median
 
 
 def fit_one_hot(df: DataFrame, columns: list[str]):
@@ -17,14 +18,11 @@ def fit_one_hot(df: DataFrame, columns: list[str]):
     and ``OneHotEncoder(dropLast=True)`` drops exactly that slot, so fitted
     values all get an indicator and an unseen value encodes as all zeros.
     """
-    from pyspark.ml import Pipeline
-
     stages = []
     for c in columns:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", stringOrderType="alphabetAsc",
                                     handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__vec", dropLast=True,
-                                    handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__vec", dropLast=True))
     return Pipeline(stages=stages).fit(df)
 
 
@@ -42,21 +40,27 @@ def assemble_features(df: DataFrame, columns: list[str], out_col: str = "feature
     return df.withColumn(out_col, F.array(*[F.col(c).cast("double") for c in columns]))
 
 
-def preprocess_transactions(df: DataFrame, numeric: list[str], categorical: list[str],
-                            key: str = "TransactionId") -> DataFrame:
-    """Median-fill and standardise numbers, fill and one-hot categories, then assemble.
+def fit_preprocessing(df: DataFrame, numeric: list[str], categorical: list[str]) -> PipelineModel:
+    """Learn how to turn rows into one numeric vector each, as a pipeline that can be saved and loaded.
 
-    Numbers come first, in order, then one block per categorical column;
-    every other column is dropped.
+    A missing number takes the column's median; then numbers are standardised.  A missing category becomes 'missing',
+    and each fitted category has an indicator; one that was not fitted has zeros in the whole block.  Numbers
+    come first, in order, then one block for each categorical column.
     """
     medians = fit_medians(df, numeric)
-    filled = impute_median(df.select(key, *numeric, *categorical), medians)
-    filled = impute_constant(filled, categorical)
-    stats = fit_standard_scaler(filled, numeric)
-    z = filled
+    stats = fit_standard_scaler(impute_median(df.select(*numeric), medians), numeric)
+    exact = lambda x: f"double('{x!r}')"
+    columns = [f"coalesce(`{c}`, 'missing') AS `{c}__text`" for c in categorical]
     for c, (mean, std) in stats.items():
-        z = z.withColumn(c, F.lit(0.0) if std == 0.0 else (F.col(c) - F.lit(mean)) / F.lit(std))
-    model = fit_one_hot(z, categorical)
-    enc = model.transform(z)
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}__vec" for c in categorical], outputCol="_vec")
-    return assembler.transform(enc).select(key, vector_to_array("_vec").alias("features"))
+        filled = f"coalesce(nanvl(double(`{c}`), NULL), {exact(medians[c])})"
+        columns.append(f"({filled} - {exact(mean)}) / {exact(std)} AS `{c}__z`" if std else f"double(0) AS `{c}__z`")
+    fill = SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+    texts = [f"{c}__text" for c in categorical]
+    encoders = fit_one_hot(fill.transform(df), texts).stages
+    vector = VectorAssembler(inputCols=[*[f"{c}__z" for c in numeric], *[f"{c}__vec" for c in texts]], outputCol="features")
+    return PipelineModel([fill, *encoders, vector])
+
+
+def encode_transactions(preprocessing: PipelineModel, df: DataFrame, key: str = "TransactionId") -> DataFrame:
+    """``key`` and ``features`` of each row, by a fitted preprocessing; nothing is learned from the rows."""
+    return preprocessing.transform(df).select(key, vector_to_array("features").alias("features"))

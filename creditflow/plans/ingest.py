@@ -1,7 +1,7 @@
 """Land CSV export files into the transaction table, with a quarantine.
 
-Lines are validated and appended, good and bad alike, to a line ledger;
-the current transaction table is the newest good line per TransactionId
+Lines are validated and appended to a line ledger, in which good and quarantined lines
+have folders of their own; the current transaction table is the newest good line per TransactionId
 (latest landing, then highest drop id, then highest line number).  Because
 that pick depends only on the lines and not on the order or grouping in
 which they arrived, running file by file, restarting in between, or
@@ -46,19 +46,20 @@ def validated_lines(files: DataFrame) -> DataFrame:
     lines = parse_lines(file_lines(files))
     lines = lines.withColumn("event_time", parse_timestamp(F.col("TransactionStartTime")))
     return lines.withColumn("reason", _reason()).select(
-        "drop_id", "line_no", "landed_at", *[n for n, _ in TRANSACTION_FIELDS], "event_time", "reason")
+        "drop_id", "line_no", "landed_at", *[n for n, _ in TRANSACTION_FIELDS], "event_time", "reason",
+        F.when(F.col("reason").isNull(), "good").otherwise("quarantined").alias("status"))
 
 
 def current_table(lines: DataFrame) -> DataFrame:
     """Newest good line per TransactionId."""
-    good = lines.where(F.col("reason").isNull())
+    good = lines.where(F.col("status") == "good")
     newest = latest_versions(good, "TransactionId",
                              [F.col("landed_at").desc(), F.col("drop_id").desc(), F.col("line_no").desc()])
     return newest.select(*TABLE_COLUMNS)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return lines.where(F.col("status") == "quarantined").select(*QUARANTINE_COLUMNS)
 
 
 class LineLedger:
@@ -93,24 +94,10 @@ class LineLedger:
         if self._has_lines():
             seen = self.lines().select("drop_id").distinct()
             new = files.join(seen, "drop_id", "left_anti")
-        validated_lines(new).write.parquet(f"{self.root}/lines/run={uuid.uuid4().hex}")
+        validated_lines(new).write.partitionBy("status").parquet(f"{self.root}/lines/run={uuid.uuid4().hex}")
 
     def table(self) -> DataFrame:
         return current_table(self.lines())
 
     def quarantine(self) -> DataFrame:
         return quarantine(self.lines())
-
-
-def merge_transactions(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Upsert ``source`` into ``target`` by TransactionId.
-
-    Both carry ``version_at`` and ``origin``.  A source row replaces the
-    target row of its id only when its version is strictly later; new ids
-    are inserted; unmatched target rows stay.  Merging the same source again
-    changes nothing, since its rows are then no longer strictly later.
-    Each side is read once, and one shuffle by id finds every winner.
-    """
-    cols = target.columns
-    both = target.withColumn("_side", F.lit(0)).unionByName(source.select(*cols).withColumn("_side", F.lit(1)))
-    return latest_versions(both, "TransactionId", [F.col("version_at").desc(), F.col("_side").asc()]).select(*cols)

@@ -8,6 +8,8 @@ no state.  That is what lets the same code run in batch and in a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,8 @@ RESULT_COLUMNS = ["request_id", "customer_id", "risk_probability", "credit_score
 _SUM = "decimal(28,2)"
 
 
-def checked_requests(requests: DataFrame, strict: bool = False) -> DataFrame:
-    """(request_id, customer_id, _items, error): the parsed requests, each with its first error or NULL."""
-    kept = [c for c in ("received_at",) if c in requests.columns]
+def checked_requests(requests: DataFrame, strict: bool = False, kept: Sequence[str] = ()) -> DataFrame:
+    """(request_id, columns kept, customer_id, _items, error): the parsed requests, each with its first error or NULL."""
     v = F.col("_v")
     parsed = requests.select("request_id", *kept, parse_body("body").alias("_v")).select(
         "request_id", *kept, request_customer(v).alias("customer_id"), request_items(v).alias("_items"))
@@ -78,7 +79,7 @@ def _sample_deviation(values: Column) -> Column:
 
 
 def score_requests(requests: DataFrame, weights: dict[str, float], snapshot: str,
-                   recency_median: float = 0.0, strict: bool = False) -> DataFrame:
+                   recency_median: float = 0.0, strict: bool = False, kept: Sequence[str] = ()) -> DataFrame:
     """One result row per request row: the score, or the first error.
 
     Errors: 'bad_request' (NULL or invalid body, no string customer_id or no
@@ -86,8 +87,9 @@ def score_requests(requests: DataFrame, weights: dict[str, float], snapshot: str
     TransactionId or a numeric Amount, or with an invalid time; in strict
     mode also a non-positive amount).  Features: Frequency = elements,
     Recency = whole days from the latest time to the snapshot, floored at 0.
+    ``kept`` names columns of the request that the result keeps.
     """
-    checked = checked_requests(requests, strict)
+    checked = checked_requests(requests, strict, kept)
     items = F.col("_items")
     last_t = F.array_max(F.transform(items, lambda e: parse_timestamp(item_fields(e)["TransactionStartTime"])))
     recency = F.greatest(F.lit(0).cast("long"), F.timestamp_diff("DAY", last_t, snapshot_literal(snapshot)))
@@ -99,6 +101,5 @@ def score_requests(requests: DataFrame, weights: dict[str, float], snapshot: str
                                                    F.lit(recency_median)).otherwise(rec))
     ok = F.col("error").isNull()
     p = F.when(ok, sigmoid(scorecard_margin(weights)))
-    kept = [c for c in ("received_at",) if c in requests.columns]
     return feats.select("request_id", "customer_id", *kept, p.alias("risk_probability"), "error").select(
         "request_id", "customer_id", *kept, "risk_probability", *decision_columns(F.col("risk_probability")), "error")

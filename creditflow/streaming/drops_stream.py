@@ -24,7 +24,7 @@ def start_drop_ingest(spark: SparkSession, source_path: str, ledger_path: str, c
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = validated_lines(reader.parquet(source_path))
-    writer = (lines.writeStream.format("parquet").outputMode("append")
+    writer = (lines.writeStream.format("parquet").partitionBy("status").outputMode("append")
               .option("path", f"{ledger_path}/lines").option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -1,11 +1,13 @@
 """CSV landing: parsing, quarantine, newest version, merge and incremental runs."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
-from creditflow.plans.ingest import LineLedger, current_table, merge_transactions, quarantine, validated_lines
+from creditflow.plans.ingest import LineLedger, current_table, quarantine, validated_lines
 from creditflow.sources.csv_drops import read_transactions_csv
+from creditflow.sources.upsert_table import UpsertTable
 
 HEADER = "TransactionId,BatchId,AccountId,CustomerId,ProviderId,ProductCategory,ChannelId,Amount,Value,TransactionStartTime,PricingStrategy,FraudResult"
 REORDERED = "CustomerId,TransactionId,Amount,TransactionStartTime,Remarks,BatchId,AccountId,ProviderId,ChannelId,Value,PricingStrategy,FraudResult"
@@ -61,15 +63,27 @@ def test_incremental_equals_full(spark, scratch):
     assert sorted(map(tuple, full.quarantine().collect())) == sorted(map(tuple, inc.quarantine().collect()))
 
 
-def test_merge_is_idempotent(spark):
+def test_quarantine_has_its_own_folder(spark, scratch):
+    ledger = LineLedger(spark, scratch)
+    ledger.ingest(files(spark))
+    folders = glob.glob(f"{scratch}/lines/run=*/status=quarantined")
+    assert len(folders) == 1 and spark.read.parquet(folders[0]).count() == ledger.quarantine().count() == 3
+
+
+def test_merge_in_place(spark, scratch):
     schema = "TransactionId string, Amount double, origin string, version_at timestamp"
-    target = spark.createDataFrame([("T1", 1.0, "log", dt.datetime(2025, 1, 1)),
-                                    ("T2", 2.0, "log", dt.datetime(2025, 1, 5))], schema)
-    source = spark.createDataFrame([("T1", 9.0, "drop", dt.datetime(2025, 1, 2)),
-                                    ("T2", 8.0, "drop", dt.datetime(2025, 1, 5)),
-                                    ("T3", 3.0, "drop", dt.datetime(2025, 1, 1))], schema)
-    once = merge_transactions(target, source)
-    got = {r["TransactionId"]: (r["Amount"], r["origin"]) for r in once.collect()}
-    assert got == {"T1": (9.0, "drop"), "T2": (2.0, "log"), "T3": (3.0, "drop")}
-    twice = merge_transactions(once, source)
-    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+    day = lambda n: dt.datetime(2025, 1, n)
+    table = UpsertTable(spark, scratch, schema, "TransactionId", ["version_at"], buckets=8)
+    assert table.read().count() == 0 and table.merge(spark.createDataFrame([], schema)) == 0
+    log = [("T1", 1.0, "log", day(1)), ("T2", 2.0, "log", day(5))] + [(f"U{n}", 0.0, "log", day(1)) for n in range(40)]
+    assert table.merge(spark.createDataFrame(log, schema)) == 8
+    drops = spark.createDataFrame([("T1", 9.0, "drop", day(2)), ("T1", 8.0, "drop", day(1)), ("T2", 8.0, "drop", day(5)),
+                                   ("T3", 3.0, "drop", day(1))], schema)
+    assert 1 <= table.merge(drops) <= 2
+    merged = sorted(map(tuple, table.read().collect()))
+    assert merged == sorted(log[2:] + [("T1", 9.0, "drop", day(2)), log[1], ("T3", 3.0, "drop", day(1))])
+    before = sorted(glob.glob(f"{scratch}/**", recursive=True))
+    # Another session of the same table, which asks for another number of buckets, merges the same rows again.
+    again = UpsertTable(spark, scratch, schema, "TransactionId", ["version_at"], buckets=3)
+    assert again.merge(drops) == 0 and sorted(glob.glob(f"{scratch}/**", recursive=True)) == before
+    assert sorted(map(tuple, again.read().collect())) == merged

@@ -1,12 +1,15 @@
 """Streams equal batch, across micro-batches and restarts."""
 
+import datetime as dt
 import json
 
+import pytest
+
 from creditflow.plans.ingest import current_table, quarantine, validated_lines
 from creditflow.plans.requests import score_requests
 from creditflow.sources.requests import dedup_requests
 from creditflow.streaming.drops_stream import ledger_quarantine, ledger_table, start_drop_ingest
-from creditflow.streaming.requests_stream import start_request_scoring
+from creditflow.streaming.requests_stream import latest_scores_table, start_latest_scores, start_request_scoring
 
 WEIGHTS = {"intercept": 2.0, "Recency_log": 0.6, "Frequency_log": -2.4}
 SNAPSHOT = "2025-07-01 00:00:00"
@@ -53,3 +56,23 @@ def test_drop_stream_equals_batch(spark, scratch):
     lines = validated_lines(files(spark))
     assert sorted(map(tuple, ledger_table(spark, ledger).collect())) == sorted(map(tuple, current_table(lines).collect()))
     assert sorted(map(tuple, ledger_quarantine(spark, ledger).collect())) == sorted(map(tuple, quarantine(lines).collect()))
+
+
+def test_latest_score_of_each_customer(spark, scratch):
+    # Made-up requests: an older one is read late, one comes twice, one is rejected, and the job restarts in between.
+    def body(customer, n):
+        item = {"TransactionId": "T", "Amount": 5, "TransactionStartTime": "2025-06-01 00:00:00"}
+        return json.dumps({"customer_id": customer, "transactions": [item] * n})
+
+    day = lambda n: dt.datetime(2025, 6, n)
+    batches = [[("R2", day(2), body("A", 2)), ("R1", day(1), body("B", 1))],
+               [("R0", day(1), body("A", 7)), ("R2", day(2), body("A", 2)), ("R5", day(9), body("A", 0))],
+               [("R3", day(2), body("A", 3)), ("R4", day(8), body("C", 1))]]
+    weights = {"intercept": 0.0, "Frequency_log": 1.0}
+    for batch in batches:
+        spark.createDataFrame(batch, "request_id string, received_at timestamp, body string").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        start_latest_scores(spark, f"{scratch}/in", weights, "2025-07-01 00:00:00", f"{scratch}/table", f"{scratch}/checkpoint").awaitTermination()
+    found = {r["customer_id"]: r for r in latest_scores_table(spark, f"{scratch}/table").read().collect()}
+    assert {k: (r["request_id"], r["received_at"], r["accepted_requests"]) for k, r in found.items()} == {
+        "A": ("R3", day(2), 3), "B": ("R1", day(1), 1), "C": ("R4", day(8), 1)}
+    assert found["A"]["risk_probability"] == pytest.approx(0.8)
