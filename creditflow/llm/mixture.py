@@ -20,8 +20,8 @@ _RANGES = 1 << 16
 
 
 def count_tokens(text: Column) -> Column:
-    """Words at white space, a cheap measure of a text's length; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    """About how many tokens a text has: one for every four bytes, with or without spaces; null has none."""
+    return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4).cast("long")
 
 
 def share_budget(nodes: DataFrame, budget: Column, parent: Sequence[str]) -> DataFrame:

@@ -47,9 +47,9 @@ def match_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def link_hosts(html: Column) -> Column:
-    """The hosts that a page's absolute links point to, with repeats."""
+    """The hosts that a page's absolute links (``<a href>``) point to, with repeats; what it loads is no link."""
     found = F.regexp_extract_all(F.coalesce(html, F.lit("")),
-                                 F.lit(r"(?i)\bhref\s*=\s*[\"']?\s*(?:https?:)?//([^/?#\"'\s<>]+)"), 1)
+                                 F.lit(r"(?i)<a\s(?:[^>]*\s)?href\s*=\s*[\"']?\s*(?:https?:)?//([^/?#\"'\s<>]+)"), 1)
     return F.transform(found, lambda h: F.translate(h, _UPPER, _LOWER))
 
 

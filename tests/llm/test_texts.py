@@ -185,6 +185,20 @@ def test_urls_by_rule_and_by_links(spark):
                      5: ("", "", None, "allow"), 6: ("example.net", "/en/1", "example.net/en/", "allow"), 7: ("", "", None, "allow")}
 
 
+def test_only_links_pass_on_distrust(spark):
+    rows = [(1, "http://bad.net/", ""), (2, "http://shop.com/", '<link rel="stylesheet" href="http://bad.net/a.css"><a class=x\nhref="/y">'),
+            (3, "http://spam.com/", '<A class="x" HREF=\'http://bad.net/\'>')]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in url_filter.filter_urls(pages, jobs.URL_RULES).collect()} == {1: "block", 2: "allow", 3: "block"}
+
+
+def test_texts_without_spaces_weigh_like_others(spark):
+    rows = [(n, "some words of text " * 30 if n % 2 else "中文字符测试" * 32, "en" if n % 2 else "zh") for n in range(40)]  # made-up texts
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    used = {r.lang: r["count"] for r in mixture.mix_sources(docs, [F.col("lang")], {}).groupBy("lang").count().collect()}
+    assert abs(used["en"] - used["zh"]) <= 2
+
+
 def test_distrust_spreads_over_long_chains(spark):
     rows = [(0, "http://bad.net/", "")] + [
         (n, f"http://h{n}.com/", f'<a href="http://{f"h{n - 1}.com" if n > 1 else "bad.net"}/">') for n in range(1, 26)]
