@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.timestamps import parse_timestamp
-from creditflow.jobs.common import current_transactions
+from creditflow.jobs.common import current_transactions, write_table
 from creditflow.jobs.customers import NUMERIC, PREPROCESSED_TEXT as CATEGORICAL, preprocessing_input
 from creditflow.operators import encoding
 from creditflow.plans.ingest import LineLedger
 from creditflow.session import new_table_dir
 from creditflow.sources.csv_drops import read_transactions_csv as parse_files
+from creditflow.sources.csv_types import infer_types, read_with_types
 from creditflow.sources.tables import read_table
 from creditflow.sources.upsert_table import UpsertTable
 
@@ -55,3 +56,11 @@ def encode_landed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_table_dir(spark, "preprocessing")
     encoding.fit_preprocessing(preprocessing_input(spark, data_dir), NUMERIC, CATEGORICAL).save(path)
     return encoding.encode_transactions(PipelineModel.load(path), ingest_csv_drops(spark, data_dir))
+
+
+def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find a type for each column of the landed files, then write all their lines as one table with these types."""
+    files = read_table(spark, data_dir, "csv_drops")
+    types = write_table(infer_types(files), "csv_types")
+    write_table(read_with_types(files, {r["column_name"]: r["data_type"] for r in types.collect()}), "typed_csv_lines")
+    return types

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.operators import profiling as P
+from creditflow.operators.daily_profile import daily_summaries, profile_periods, summarize_days
+from creditflow.session import new_table_dir
 from creditflow.sources.tables import read_transactions
 
 NUMERIC = ["Amount", "Value", "PricingStrategy", "FraudResult"]
@@ -64,6 +66,13 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.preview(read_transactions(spark, data_dir), ["received_at", "TransactionId"])
 
 
+def monthly_amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each day's amounts, then profile the months from the stored summaries alone."""
+    table = daily_summaries(spark, new_table_dir(spark, "daily_amounts"))
+    table.merge(summarize_days(read_transactions(spark, data_dir)))
+    return profile_periods(table.read(), F.trunc("day", "month"), "month")
+
+
 def eda_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole profile as one long table: (section, item, metric, value).
 

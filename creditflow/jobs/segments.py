@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditflow.jobs import SNAPSHOT
 from creditflow.jobs.common import centroids, customer_table, materialize, weights, write_table
 from creditflow.operators import cleaning, encoding, features, metrics, sampling
+from creditflow.operators.binning import monotone_bins
 from creditflow.operators.segments import RAW_COLUMNS, cluster_profile as profile_of
 from creditflow.operators.segments import cluster_risk_rank as rank_of
 from creditflow.operators.validation import validate_scores as validate_score_rows
@@ -87,6 +88,16 @@ def feature_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.greatest("roc_auc", 1 - F.col("roc_auc")).alias("separation"))
 
 
+def bin_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bins of each feature along which risk only rises or only falls, kept as a table for later encoding.
+
+    Values are rounded first, so that noise from computing them moves no customer to another bin.
+    """
+    rows = _prepared(spark, data_dir).select(
+        "is_high_risk", *[F.round(F.col("features")[i], 6).alias(c) for i, c in enumerate(features.FEATURE_COLUMNS)])
+    return write_table(monotone_bins(materialize(rows), features.FEATURE_COLUMNS, "is_high_risk"), "feature_bins")
+
+
 def _split(spark: SparkSession, data_dir: str, segmented=None) -> DataFrame:
     _, _, flags = segmented or _segmented(spark, data_dir)
     return sampling.stratified_split(flags.select("CustomerId", "is_high_risk"))
