@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.jobs import SNAPSHOT
-from creditflow.jobs.common import current_transactions, customer_table, materialize, rfm_table
+from creditflow.jobs.common import current_transactions, customer_table, materialize, rfm_table, write_table
 from creditflow.jobs.segments import _test_rows
+from creditflow.jobs.text_features import usual_values
 from creditflow.operators import cleaning, encoding, features, sampling
 from creditflow.operators.features import customer_features
+from creditflow.operators.woe import WoeModel, woe_fit
 from creditflow.plans import training as T
 from creditflow.plans.credit_model import CreditModel, feature_importance
 from creditflow.plans.segmentation import fit_kmeans_segments
 from creditflow.session import new_table_dir, workspace_dir
+from creditflow.sources.tables import read_table
 from creditflow.streaming.requests_stream import start_scoring
 
 SEED = 42
@@ -92,19 +96,38 @@ RUN_LOG_SCHEMA = ("run_id string, logged_at timestamp, run_name string, params m
                   "metrics map<string,double>, tags map<string,string>")
 
 
-def run_training(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT, seed: int = SEED):
-    """The end-to-end training run.  Returns (results DataFrame, run id, model folder)."""
+# Features that restate the recency, frequency and spend from which the proxy label is made.
+LEAKING_FEATURES = ["TransactionCount", "TotalAmount", "Recency", "Frequency", "Monetary", "Monetary_log", "Frequency_log", "Recency_log"]
+
+
+def run_training(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT, seed: int = SEED,
+                 excluded: Sequence[str] = (), text_features: Sequence[str] = ()):
+    """The end-to-end training run.  Returns (results DataFrame, run id, model folder).
+
+    No model uses the features ``excluded``; the labels still come from them.  Each of ``text_features``, columns of the transactions, is
+    a further feature: the weight of evidence of the customer's most frequent value, fitted on the training customers.
+    """
     cust = customer_table(spark, data_dir, snapshot)
     segments = fit_kmeans_segments(cust, k=3, seed=seed, n_init=10, max_iter=300)
     labels = segments.label(cust).select("CustomerId", "is_high_risk")
-    labelled = materialize(features.drop_unlabeled(features.attach_label(cust, labels)))
+    labelled = features.drop_unlabeled(features.attach_label(cust, labels))
+    if text_features:
+        labelled = labelled.join(usual_values(current_transactions(spark, data_dir), list(text_features)), "CustomerId", "left")
+    labelled = materialize(labelled)
     split = materialize(sampling.stratified_split(labelled, seed=seed))
     train_raw = split.where(F.col("split") == "train")
-    medians = cleaning.fit_medians(train_raw, features.FEATURE_COLUMNS)
+    names = [c for c in features.FEATURE_COLUMNS if c not in excluded]
+    medians = cleaning.fit_medians(train_raw, names)
+    text_weights = None
+    if text_features:
+        mapping = materialize(woe_fit(train_raw, list(text_features), "is_high_risk"))
+        text_weights = WoeModel(mapping, list(text_features))
+        medians |= {f"{c}_woe": 0.0 for c in text_features}
+        names += [f"{c}_woe" for c in text_features]
 
     def prep(df):
-        cleaned = cleaning.clean_features(df, medians)
-        return T.with_vector(encoding.assemble_features(cleaned, features.FEATURE_COLUMNS))
+        encoded = text_weights.transform(df) if text_weights else df
+        return T.with_vector(encoding.assemble_features(cleaning.clean_features(encoded, medians), names))
 
     folds = T.fitting_frame(materialize(prep(sampling.stratified_folds(split))))
     test = T.fitting_frame(materialize(prep(split.where(F.col("split") == "test"))))
@@ -121,14 +144,14 @@ def run_training(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT, s
 
     run_id = uuid.uuid4().hex
     model_dir = new_table_dir(spark, "credit_model")
-    CreditModel(models[winner], results[winner]["model_type"], snapshot, medians,
-                list(features.FEATURE_COLUMNS)).save(spark, model_dir)
+    CreditModel(models[winner], results[winner]["model_type"], snapshot, medians, names, text_weights).save(spark, model_dir)
     _save_segment_model(spark, segments, f"{model_dir}/segments")
     test.select("CustomerId", "features", "is_high_risk").write.parquet(f"{model_dir}/test_rows")
     test.unpersist()
-    saved = [(data_dir, model_dir)]
-    (spark.createDataFrame(saved, "data_dir string, model_dir string").withColumn("saved_at", F.current_timestamp())
-     .coalesce(1).write.mode("append").parquet(saved_models_path(spark)))
+    if names == features.FEATURE_COLUMNS:  # models with other features are loaded by their folder
+        saved = [(data_dir, model_dir)]
+        (spark.createDataFrame(saved, "data_dir string, model_dir string").withColumn("saved_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(saved_models_path(spark)))
 
     log_rows = [(run_id, None, r["model_type"], {"model_type": r["model_type"], **r["params"]},
                  {k: float(r[k] or 0.0) for k in ("accuracy", "precision", "recall", "f1", "roc_auc")}, {})
@@ -176,13 +199,26 @@ def score_customers_with_best_model(spark: SparkSession, data_dir: str) -> DataF
 
 def score_requests_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every request through the saved best model and return the written results."""
-    model, _ = load_best_model(spark, data_dir)
+    return _score_request_stream(spark, data_dir, load_best_model(spark, data_dir)[0])
+
+
+def _score_request_stream(spark: SparkSession, data_dir: str, model: CreditModel) -> DataFrame:
     root = new_table_dir(spark, "model_request_scores")
     start_scoring(spark, f"{data_dir}/score_requests.parquet*", model.score_requests,
                   f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/out")
 
 
+def score_requests_with_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train with the product category as a feature, then load the saved model and score all requests with it.
+
+    The stored requests are scored as a batch, into a table of their own, and as a stream, whose results are returned; both are alike.
+    """
+    model = CreditModel.load(spark, run_training(spark, data_dir, text_features=["ProductCategory"])[2])
+    write_table(model.score_requests(read_table(spark, data_dir, "score_requests")), "model_request_scores_batch")
+    return _score_request_stream(spark, data_dir, model)
+
+
 def explain_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the saved best model relies on each feature, on the test customers of its run."""
     model, path = load_best_model(spark, data_dir)
@@ -194,6 +230,11 @@ def train_credit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame
 
 
+def train_without_leaking_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train without the features that give the proxy label away, so that the test metrics mean something."""
+    return run_training(spark, data_dir, excluded=LEAKING_FEATURES)[0]
+
+
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     frame, _, _ = run_training(spark, data_dir)
     return frame.where(F.col("is_best")).select("model_type", "roc_auc")

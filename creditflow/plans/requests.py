@@ -47,7 +47,7 @@ def checked_requests(requests: DataFrame, strict: bool = False, kept: Sequence[s
 
 
 def request_features(requests: DataFrame, snapshot: str) -> DataFrame:
-    """All customer features of each request's own list, with request_id, customer_id and error.
+    """All customer features of each request's own list, with request_id, customer_id, error and the usual ProductCategory.
 
     The aggregates of a customer table come from array functions here, so that a stream
     needs no grouping.
@@ -61,9 +61,23 @@ def request_features(requests: DataFrame, snapshot: str) -> DataFrame:
         "request_id", "customer_id", "error", F.size("_rows").alias("_n"), total.alias("_amt_sum"),
         F.size(amounts).alias("_amt_n"), _sample_deviation(amounts).alias("_amt_std"),
         F.aggregate("_rows.fraud", F.lit(0).cast("long"), lambda s, f: s + f).alias("_fraud_sum"),
-        F.size("_rows").alias("_fraud_n"), F.array_max("_rows.time").alias("_last_t"))
+        F.size("_rows").alias("_fraud_n"), F.array_max("_rows.time").alias("_last_t"),
+        most_frequent(F.transform("_items", lambda e: item_fields(e)["ProductCategory"])).alias("ProductCategory"))
     return rfm_from_aggregates(aggregates, snapshot).select(
-        "request_id", "customer_id", "error", *summary_columns(), *RFM_COLUMNS)
+        "request_id", "customer_id", "error", *summary_columns(), *RFM_COLUMNS, "ProductCategory")
+
+
+def most_frequent(values: Column) -> Column:
+    """The most frequent text of an array, the first in code-point order on a tie; NULL if it has none."""
+    text = F.lit(None).cast("string")
+    zero = F.struct(text.alias("value"), F.lit(0).alias("run"), text.alias("best"), F.lit(0).alias("most"))
+
+    def add(s: Column, value: Column) -> Column:
+        run = F.when(value == s["value"], s["run"] + 1).otherwise(1)
+        return F.struct(value.alias("value"), run.alias("run"), F.when(run > s["most"], value).otherwise(s["best"]).alias("best"),
+                        F.greatest(run, s["most"]).alias("most"))
+
+    return F.aggregate(F.array_sort(F.filter(values, lambda v: v.isNotNull())), zero, add, lambda s: s["best"])
 
 
 def _sample_deviation(values: Column) -> Column:
