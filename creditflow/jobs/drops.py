@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.timestamps import parse_timestamp
-from creditflow.jobs.common import current_transactions, write_table
+from creditflow.jobs.common import whole_current_transactions, write_table
 from creditflow.jobs.customers import NUMERIC, PREPROCESSED_TEXT as CATEGORICAL, preprocessing_input
 from creditflow.operators import encoding
 from creditflow.plans.ingest import LineLedger
@@ -35,7 +35,7 @@ def ingest_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed CSV transactions into the table of current transactions, in place."""
-    target = current_transactions(spark, data_dir).select(
+    target = whole_current_transactions(spark, data_dir).select(
         "TransactionId", "AccountId", "CustomerId", "ProviderId", "ProductId", "ProductCategory", "ChannelId",
         "Amount", "Value", parse_timestamp(F.col("TransactionStartTime")).alias("event_time"),
         "PricingStrategy", "FraudResult", F.lit("log").alias("origin"), F.col("received_at").alias("version_at"))
