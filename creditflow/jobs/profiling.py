@@ -80,33 +80,31 @@ def eda_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     log_histogram, fraud_classes, top_categories, activity, hourly and
     correlation; every value is given as text so the sections share a schema.
     """
-    tx = read_transactions(spark, data_dir).persist()
-    try:
-        parts = []
-
-        def add(section, df, item_col, metrics):
-            for m in metrics:
-                parts.append(df.select(F.lit(section).alias("section"), F.col(item_col).cast("string").alias("item"),
-                                       F.lit(m).alias("metric"), F.col(m).cast("string").alias("value")))
-
-        add("overview", P.table_overview(tx), "column_name", ["position", "data_type", "row_count", "column_count"])
-        add("missing", P.missing_values(tx), "column_name", ["missing"])
-        add("describe", P.describe_numeric(tx, NUMERIC), "column_name",
-            ["count", "mean", "std", "min", "p25", "p50", "p75", "max"])
-        add("amount", P.amount_stats(tx).withColumn("item", F.lit("Amount")), "item", ["mean", "median", "skewness"])
-        add("clipped_histogram", P.clipped_histogram(tx), "bin", ["lower", "upper", "n"])
-        add("log_histogram", P.log_histogram(tx), "bin", ["lower", "upper", "n"])
-        add("fraud_classes", P.class_distribution(tx), "FraudResult", ["n", "pct"])
-        add("top_categories", P.top_categories(tx), "rank", ["ProductCategory", "n"])
-        add("activity", P.activity_histogram(tx), "bin", ["lower", "upper", "customers"])
-        add("hourly", P.hourly_counts(tx), "hour", ["n"])
-        corr = P.correlation_matrix(tx, ["Amount", "FraudResult"]).withColumn(
-            "item", F.concat_ws(":", "row_var", "col_var"))
-        add("correlation", corr, "item", ["corr"])
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        rows = out.collect()
-    finally:
-        tx.unpersist()
+    # Each profile reads only its own columns; caching whole rows would cost far more memory than that saves.
+    tx = read_transactions(spark, data_dir)
+    parts = []
+
+    def add(section, df, item_col, metrics):
+        for m in metrics:
+            parts.append(df.select(F.lit(section).alias("section"), F.col(item_col).cast("string").alias("item"),
+                                   F.lit(m).alias("metric"), F.col(m).cast("string").alias("value")))
+
+    add("overview", P.table_overview(tx), "column_name", ["position", "data_type", "row_count", "column_count"])
+    add("missing", P.missing_values(tx), "column_name", ["missing"])
+    add("describe", P.describe_numeric(tx, NUMERIC), "column_name",
+        ["count", "mean", "std", "min", "p25", "p50", "p75", "max"])
+    add("amount", P.amount_stats(tx).withColumn("item", F.lit("Amount")), "item", ["mean", "median", "skewness"])
+    add("clipped_histogram", P.clipped_histogram(tx), "bin", ["lower", "upper", "n"])
+    add("log_histogram", P.log_histogram(tx), "bin", ["lower", "upper", "n"])
+    add("fraud_classes", P.class_distribution(tx), "FraudResult", ["n", "pct"])
+    add("top_categories", P.top_categories(tx), "rank", ["ProductCategory", "n"])
+    add("activity", P.activity_histogram(tx), "bin", ["lower", "upper", "customers"])
+    add("hourly", P.hourly_counts(tx), "hour", ["n"])
+    corr = P.correlation_matrix(tx, ["Amount", "FraudResult"]).withColumn(
+        "item", F.concat_ws(":", "row_var", "col_var"))
+    add("correlation", corr, "item", ["corr"])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    rows = out.collect()
     return spark.createDataFrame(rows, "section string, item string, metric string, value string")

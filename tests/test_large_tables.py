@@ -26,3 +26,19 @@ def test_first_merge_writes_its_rows_once(spark, scratch, monkeypatch):
     table = UpsertTable(spark, scratch, "id string, age int", "id", ["age"], buckets=4)
     assert table.merge(rows) >= 1
     assert sorted(map(tuple, table.read().collect())) == [("T1", 2), ("T2", 1)]
+
+
+def test_profile_report_caches_no_rows(spark, scratch, monkeypatch):
+    from creditflow.jobs import profiling
+
+    schema = ("TransactionId string, CustomerId string, ProductCategory string, Amount double, Value bigint, "
+              "TransactionStartTime string, PricingStrategy int, FraudResult int")
+    tx = spark.createDataFrame([(f"T{i}", f"C{i % 3}", "x", float(i), i, "2025-01-01T05:00:00Z", 2, i % 2) for i in range(9)], schema)
+    tx.write.parquet(f"{scratch}/transactions.parquet")
+
+    def no_cache(*_args, **_kwargs):
+        raise AssertionError("whole rows were cached")
+
+    monkeypatch.setattr(type(tx), "persist", no_cache)
+    report = {(r["section"], r["item"], r["metric"]): r["value"] for r in profiling.eda_profile_report(spark, scratch).collect()}
+    assert report["describe", "Amount", "p50"] == "4.0" and report["hourly", "5", "n"] == "9"
