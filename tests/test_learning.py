@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,18 @@ def test_draw_points_distinct_and_seeded():
     a, b = T.draw_points("RandomForest"), T.draw_points("RandomForest")
     assert a == b and len({str(p) for p in a}) == 5
     assert T.pick_best([{"roc_auc": 0.9}, {"roc_auc": 0.9}, {"roc_auc": 0.8}]) == 0
+
+
+def test_starts_of_kmeans_run_side_by_side(spark, monkeypatch):
+    from creditflow.plans import segmentation
+
+    together = threading.Barrier(3, timeout=60)  # breaks if a start waits for another one to end
+
+    class Waiting(segmentation.KMeans):
+        def fit(self, rows):
+            together.wait()
+            return super().fit(rows)
+
+    monkeypatch.setattr(segmentation, "KMeans", Waiting)
+    cust = customer_features(planted(spark), SNAPSHOT).persist()
+    assert len(fit_kmeans_segments(cust, k=3, seed=42, n_init=3, max_iter=20).centroids) == 3
